@@ -57,7 +57,8 @@ def from_code_point(cp: Column) -> Column:
 
 
 def _char_call(method: str, cp: Column) -> Column:
-    return F.reflect(F.lit(_CHAR), F.lit(method), cp)
+    # a null code point never reaches the primitive int parameter
+    return F.when(cp.isNotNull(), F.reflect(F.lit(_CHAR), F.lit(method), cp))
 
 
 def _map_char(method: str, ch: Column) -> Column:

@@ -60,3 +60,23 @@ def running_sum_mean(df: DataFrame, groups: Sequence[str], order: Sequence[Colum
         F.when(total_n > 0, total_s).alias(sum_name),
         F.when(total_n > 0, total_s / total_n).alias(mean_name),
     )
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos",
+                      chunks: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` (which must be a total order) without moving
+    them to a single partition.
+
+    Rows are range-partitioned on ``order``; each chunk numbers its rows locally and adds
+    the row count of all earlier chunks, taken from a table of one count per chunk.
+    """
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    counts = ranged.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_chunk").orderBy(*order)))
+    return (local.join(F.broadcast(offsets), "_chunk")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_chunk", "_offset", "_local"))
