@@ -267,3 +267,25 @@ def ingest_outcomes(lines: DataFrame, layout: Layout = STANDARD) -> DataFrame:
         F.when(F.col("reason").isNull(), F.lit("reading")).otherwise(F.lit("reject"))
         .alias("outcome"),
     )
+
+
+def ingest_layouts(sources: list[tuple[DataFrame, Layout]]) -> DataFrame:
+    """Inputs of different fixed-width layouts feeding one readings job.
+
+    Each source is parsed by its own projection and tagged with its layout name; the
+    projections are concatenated (no shuffle) into one readings table.
+    """
+    parts = []
+    for df, layout in sources:
+        parsed = parse_lines(df, layout)
+        parts.append(valid_or_missing(parsed).select(
+            *READING_COLUMNS, F.lit(layout.name).alias("layout")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def valid_or_missing(parsed: DataFrame) -> DataFrame:
+    """Every parsed line (rejects left out)."""
+    return parsed.where(F.col("reason").isNull())

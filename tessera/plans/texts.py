@@ -306,7 +306,7 @@ SELECT text_id, mode, (generate_subscripts(tokens, 1) - 1)::INTEGER AS pos, unne
 
 VALIDATE_NUMBERS_SQL = """
 SELECT text_id,
-  coalesce(regexp_full_match(value, '\p{Nd}+'), false) AS is_digits,
+  coalesce(regexp_full_match(value, '\\p{Nd}+'), false) AS is_digits,
   coalesce(regexp_full_match(value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS is_number,
   CASE WHEN regexp_full_match(value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
        THEN CAST(value AS DOUBLE) END AS number
