@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import chars, initial_key, words
+from tessera.session import ship_package
 
 
 def word_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -64,6 +65,7 @@ def count_within(df: DataFrame, timeout_ms: int, confidence: float) -> tuple[flo
     bounds of what it has seen; ``complete`` is true when the bounds have closed on the
     exact total.  Only an empty projection is read, so no column data is scanned.
     """
+    ship_package(df.sparkSession)
     per_part = df.select().rdd.mapPartitions(lambda it: [float(sum(1 for _ in it))])
     r = per_part.sumApprox(timeout_ms, confidence)
     low, high = float(r.low), float(r.high)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tessera.functions.text import initial_key
 from tessera.operators.sizing import broadcast_if_small, row_count_at_most
 from tessera.operators.windows import running_sum_mean
+from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 EMP = ["name", "salary", "count", "category", "details"]
@@ -292,6 +293,7 @@ def square_long(s: pd.Series) -> pd.Series:
 
 def salary_squared_udf(spark: SparkSession, base: str) -> DataFrame:
     """The same vectorized function applied through the DataFrame API and from SQL."""
+    ship_package(spark)
     spark.udf.register("power2", square_long)
     view = "staff_salaries"
     _emp(spark, base).select("name", "salary", square_long("salary").alias("salary_sq")) \

@@ -68,3 +68,40 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "tessera-out", job, uuid.uuid4().hex)
+
+
+_SHIPPED_CONF = "spark.tessera.pythonPackageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python on executors (grouped Pandas folds, Pandas UDFs) call this
+    first.  The package is zipped once per session into the shared folder and added
+    with ``addPyFile``, the same mechanism as ``--py-files``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    ckpt = checkpoint_dir(spark)
+    if "://" in ckpt and not ckpt.startswith("file:"):
+        # a remote shared folder: build the archive on the driver; Spark copies it out
+        target = tempfile.mkdtemp(prefix="tessera-lib-")
+    else:
+        target = os.path.join(_local_path(ckpt), "tessera-lib")
+        os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, f"tessera-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
