@@ -39,23 +39,27 @@ def count_by(df: DataFrame, col: str, name: str = "n") -> DataFrame:
 
 
 def sampled_counts(df: DataFrame, col: str, fraction: float, confidence: float, seed: int) -> DataFrame:
-    """Frequencies estimated from a Bernoulli sample of rows, with a score interval.
-
-    With ``n`` sampled occurrences the interval is every mean ``mu = N * fraction`` for
-    which ``n`` lies within ``z`` standard deviations of ``mu`` (variance
-    ``mu * (1 - fraction)``), solved in closed form and scaled back by ``1 / fraction``.
+    """Frequencies estimated from a Bernoulli sample of rows, with simultaneous bounds.
+
+    With ``n`` sampled occurrences of a value, its interval holds every mean
+    ``mu = N * fraction`` for which ``n`` lies within ``z`` standard deviations of ``mu``
+    (variance ``mu * (1 - fraction)``), solved in closed form and scaled back by
+    ``1 / fraction``.  ``z`` splits ``1 - confidence`` over all sampled values, so the
+    whole table of intervals holds at once with the stated confidence, not just each
+    interval on its own.
     """
-    z = NormalDist().inv_cdf(0.5 + confidence / 2)
+    counts = (df.sample(withReplacement=False, fraction=fraction, seed=seed)
+              .groupBy(col).agg(F.count(F.lit(1)).alias("n")))
+    values = max(counts.count(), 1)
+    z = NormalDist().inv_cdf(1 - (1 - confidence) / (2 * values))
     k = z * z * (1 - fraction)
     n = F.col("n").cast("double")
     b = 2 * n + F.lit(k)
     root = F.sqrt(b * b - 4 * n * n)
-    return (df.sample(withReplacement=False, fraction=fraction, seed=seed)
-            .groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            .select(col,
-                    (n / fraction).alias("estimate"),
-                    ((b - root) / 2 / fraction).alias("low"),
-                    ((b + root) / 2 / fraction).alias("high")))
+    return counts.select(col,
+                         (n / fraction).alias("estimate"),
+                         ((b - root) / 2 / fraction).alias("low"),
+                         ((b + root) / 2 / fraction).alias("high"))
 
 
 def count_within(df: DataFrame, timeout_ms: int, confidence: float) -> tuple[float, float, float, bool]:
