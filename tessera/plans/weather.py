@@ -197,7 +197,7 @@ FROM typed WHERE reason IS NULL
 HOTTEST_RECORD_BY_YEAR_SQL = "WITH " + _PARSED_SQL + """
 SELECT lpad(CAST(year AS VARCHAR), 4, '0') AS year,
        max(temperature) AS temperature,
-       coalesce(arg_min(station, (-temperature, ingested_at, line_id)), '1') AS "stationId"
+       coalesce(arg_min_null(station, (-temperature, ingested_at, line_id)), '1') AS "stationId"
 FROM valid GROUP BY year
 """
 
@@ -251,7 +251,7 @@ FROM valid GROUP BY year
 """
 
 DEDUPE_REDELIVERED_LINES_SQL = """
-SELECT arg_min(line_id, (ingested_at, line_id)) AS line_id, source_file, byte_offset, line,
+SELECT arg_min_null(line_id, (ingested_at, line_id)) AS line_id, source_file, byte_offset, line,
        min(ingested_at) AS ingested_at, count(*) AS copies
 FROM weather_lines GROUP BY source_file, byte_offset, line
 """
