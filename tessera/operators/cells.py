@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.codecs import (decode_bool, decode_float, decode_int, decode_long,
                                       decode_text, decode_text_lenient, lit_bytes,
                                       prefix_successor)
+from tessera.operators.sizing import broadcast_if_small
 
 COORD = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -209,8 +210,10 @@ def multi_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
     skew handling); misses are requests left without a hit.
     """
     c = cells.alias("c")
-    r = requests.select("request_id", "row_key", "family", "qualifier", "min_ts", "max_ts",
-                        "max_versions").alias("r")
+    # a request batch is usually far smaller than the table: broadcast it when a count
+    # proves it, so the cells are filtered where they are read instead of shuffled
+    r = broadcast_if_small(requests.select("request_id", "row_key", "family", "qualifier", "min_ts",
+                                           "max_ts", "max_versions")).alias("r")
     joined = c.join(r, _request_match(c, r), "inner").select(
         F.col("r.request_id").alias("request_id"),
         F.col("c.row_key").alias("row_key"),
@@ -236,7 +239,7 @@ def multi_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
 def cell_exists(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, whether any cell matches its row, family, qualifier and version range."""
     c = cells.alias("c")
-    r = requests.alias("r")
+    r = broadcast_if_small(requests).alias("r")
     found = (c.join(r, _request_match(c, r), "inner")
              .select(F.col("r.request_id").alias("request_id")).distinct()
              .withColumn("found", F.lit(True)))

@@ -23,9 +23,15 @@ def read_tab_text(spark: SparkSession, path: str, names: list[str], types: list[
 
 
 def write_text_by_key(df: DataFrame, path: str, key: str, *cols: str, mode: str = "errorifexists") -> None:
-    """One output folder per value of ``key``, each holding ``cols`` as tab-separated lines."""
+    """One output folder per value of ``key``, each holding ``cols`` as tab-separated lines.
+
+    The rows are rebalanced on ``key`` first: adaptive execution then gives each write
+    task one key (splitting large keys into several tasks of the advisory size), so the
+    folder count times the task count does not turn into millions of small files.
+    """
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in cols])
-    df.select(F.col(key), line.alias("value")).write.mode(mode).partitionBy(key).text(path)
+    (df.select(F.col(key), line.alias("value")).hint("rebalance", key)
+     .write.mode(mode).partitionBy(key).text(path))
 
 
 def write_avro(df: DataFrame, path: str, record_name: str, avro_schema: str | None = None,
