@@ -76,8 +76,12 @@ def auc(scored: DataFrame, score_col: str = "rawPrediction") -> float:
 
 def tune(train: DataFrame, ratio: float = 0.75, seed: int = 42,
          formulas: Sequence[str] = TUNE_FORMULAS, elastic_net: Sequence[float] = TUNE_ELASTIC_NET,
-         reg_param: Sequence[float] = TUNE_REG_PARAM, parallelism: int = 4) -> TrainValidationSplitModel:
-    """Best candidate by validation AUC, refitted on all of ``train``."""
+         reg_param: Sequence[float] = TUNE_REG_PARAM, parallelism: int | None = None) -> TrainValidationSplitModel:
+    """Best candidate by validation AUC, refitted on all of ``train``.
+
+    The training split is cached for the duration of the search (every candidate reads
+    it), and candidates are fitted concurrently, all of them at once by default.
+    """
     rf = formula_stage(on_indexed_label(formulas[0]), handle_invalid="keep")
     lr = LogisticRegression()
     grid = (ParamGridBuilder()
@@ -88,8 +92,12 @@ def tune(train: DataFrame, ratio: float = 0.75, seed: int = 42,
     tvs = TrainValidationSplit(
         estimator=Pipeline(stages=[label_stage(), rf, lr]), estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
-        trainRatio=ratio, seed=seed, parallelism=parallelism)
-    return tvs.fit(train)
+        trainRatio=ratio, seed=seed, parallelism=parallelism or len(grid))
+    cached = train.persist()
+    try:
+        return tvs.fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def candidates(model: TrainValidationSplitModel,
