@@ -277,3 +277,48 @@ UNION ALL SELECT 'lookups', row_key FROM lookups"""
 TEXTS_TO_CELLS_SQL = """SELECT ('txt' || text_id)::BLOB AS row_key, 'info' AS family,
   encode(source) AS qualifier, 1::BIGINT AS ts, encode(value) AS value
 FROM texts WHERE value IS NOT NULL"""
+
+# big-endian signed decodes of a BLOB column, for the typed views below
+_LONG = ("CASE WHEN octet_length({v}) = 8 THEN ((('0x' || hex({v}))::UBIGINT::HUGEINT - CASE WHEN "
+         "('0x' || hex({v}))::UBIGINT >= 9223372036854775808 THEN 18446744073709551616 ELSE 0 END))::BIGINT END")
+_INT = ("CASE WHEN octet_length({v}) = 4 THEN (('0x' || hex({v}))::UBIGINT::BIGINT - CASE WHEN "
+        "('0x' || hex({v}))::UBIGINT >= 2147483648 THEN 4294967296 ELSE 0 END)::INTEGER END")
+# IEEE 754 single precision from its 32 bits: sign, 8-bit exponent, 23-bit fraction
+_FLOAT = ("CASE WHEN octet_length({v}) = 4 THEN (CASE "
+          "WHEN (('0x' || hex({v}))::UBIGINT >> 23) & 255 = 255 THEN "
+          "  CASE WHEN ('0x' || hex({v}))::UBIGINT & 8388607 = 0 THEN "
+          "    (CASE WHEN ('0x' || hex({v}))::UBIGINT >> 31 = 1 THEN '-inf' ELSE 'inf' END)::DOUBLE ELSE 'nan'::DOUBLE END "
+          "WHEN (('0x' || hex({v}))::UBIGINT >> 23) & 255 = 0 THEN "
+          "  (CASE WHEN ('0x' || hex({v}))::UBIGINT >> 31 = 1 THEN -1 ELSE 1 END) "
+          "  * (('0x' || hex({v}))::UBIGINT & 8388607) * pow(2, -149) "
+          "ELSE (CASE WHEN ('0x' || hex({v}))::UBIGINT >> 31 = 1 THEN -1 ELSE 1 END) "
+          "  * (1 + (('0x' || hex({v}))::UBIGINT & 8388607) / 8388608.0) "
+          "  * pow(2, ((('0x' || hex({v}))::UBIGINT >> 23) & 255)::INTEGER - 127) END)::FLOAT END")
+
+_TYPED = """WITH n AS (SELECT row_key, family, qualifier, value FROM cells
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) = 1),
+p AS (SELECT row_key,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = 'name'::BLOB) AS name,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = 'email'::BLOB) AS email,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = 'city'::BLOB) AS city,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = 'active'::BLOB) AS active,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = 'age'::BLOB) AS age,
+  max(value) FILTER (WHERE family = 'stats' AND qualifier = 'hits'::BLOB) AS hits,
+  max(value) FILTER (WHERE family = 'stats' AND qualifier = 'clicks'::BLOB) AS clicks,
+  max(value) FILTER (WHERE family = 'stats' AND qualifier = 'gross'::BLOB) AS gross,
+  max(value) FILTER (WHERE family = 'stats' AND qualifier = 'score'::BLOB) AS score
+  FROM n GROUP BY row_key)"""
+
+CELLS_TO_TYPED_ROWS_SQL = _TYPED + """
+SELECT row_key, try(decode(name)) AS name, try(decode(email)) AS email, try(decode(city)) AS city,
+  CASE WHEN octet_length(active) = 1 THEN active <> '\\x00'::BLOB END AS active,
+  """ + _INT.format(v="age") + """ AS age,
+  """ + _LONG.format(v="hits") + """ AS hits,
+  """ + _LONG.format(v="clicks") + """ AS clicks,
+  """ + _LONG.format(v="gross") + """ AS gross,
+  """ + _FLOAT.format(v="score") + """ AS score
+FROM p"""
+
+SQL_OVER_CELLS_SQL = _TYPED + """
+SELECT try(decode(city)) AS city, count(*) AS users, sum(""" + _LONG.format(v="hits") + """)::BIGINT AS total_hits
+FROM p GROUP BY 1"""

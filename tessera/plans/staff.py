@@ -444,3 +444,30 @@ EMPLOYEE_CATEGORY_PAIRS_BY_INITIAL_SQL = """
 WITH e AS (SELECT name, lower(substring(name, 1, 1)) AS key FROM employees WHERE length(name) > 0),
      c AS (SELECT cag, lower(substring(cag, 1, 1)) AS key FROM categories WHERE length(cag) > 0)
 SELECT e.key, e.name, c.cag FROM e JOIN c ON e.key = c.key"""
+
+EMPLOYEE_DETAILS_JSON_SQL = """
+WITH d AS (SELECT name, salary,
+  CASE WHEN json_valid(details) THEN json_extract_string(details, '$.dept.floor') END AS floor,
+  CASE WHEN json_valid(details) THEN json_extract_string(details, '$.dept.desks[1]') END AS second_desk,
+  CASE WHEN json_valid(details) THEN json_extract(details, '$.skills')::VARCHAR END AS skills,
+  CASE WHEN json_valid(details) THEN json_extract_string(details, '$.remote') END AS remote
+  FROM employees)
+SELECT name, floor, second_desk, skills, remote,
+  '{' || concat_ws(',',
+    CASE WHEN name IS NOT NULL THEN '"name":' || to_json(name) END,
+    CASE WHEN salary IS NOT NULL THEN '"salary":' || salary END,
+    CASE WHEN floor IS NOT NULL THEN '"floor":' || to_json(floor) END) || '}' AS summary
+FROM d"""
+
+
+def partition_spread(spark: SparkSession, base: str, partitions: int = 8, key: str = "category") -> DataFrame:
+    """How hash partitioning on ``key`` spreads the staff records: per partition, its rows,
+    distinct keys and share of all rows.  A partition far above ``1 / partitions`` shows a
+    hot key that a join or aggregation on that key will put on one task.
+    """
+    spread = (_emp(spark, base).repartition(partitions, key)
+              .groupBy(F.spark_partition_id().alias("partition"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")))
+    # the spread table has one row per partition, so a whole-table window over it is tiny
+    total = F.sum("rows").over(Window.partitionBy())
+    return spread.select("partition", "rows", "keys", (F.col("rows") / total).alias("share"))

@@ -323,3 +323,36 @@ SELECT text_id,
   coalesce(CASE WHEN len(string_split(value, 'er')) > 2
     THEN length(array_to_string(string_split(value, 'er')[1:len(string_split(value, 'er')) - 2], 'er')) END, -1)::INTEGER AS second_last_er
 FROM texts"""
+
+EXTRACT_FIELDS_SQL = """
+SELECT text_id,
+  left(value, 3) AS left3, right(value, 3) AS right3, substring(value, 3, 4) AS mid,
+  CASE WHEN strpos(value, ' ') = 0 THEN value ELSE substring(value, 1, strpos(value, ' ') - 1) END AS before_space,
+  CASE WHEN strpos(value, ' ') = 0 THEN value
+       ELSE substring(value, 1, length(value) - strpos(reverse(value), ' ')) END AS before_last_space,
+  CASE WHEN strpos(value, ',') = 0 THEN '' ELSE substring(value, strpos(value, ',') + 1) END AS after_comma,
+  CASE WHEN strpos(value, ' ') = 0 THEN '' ELSE right(value, strpos(reverse(value), ' ') - 1) END AS after_last_space,
+  CASE WHEN strpos(value, ' ') > 0 AND strpos(substring(value, strpos(value, ' ') + 1), ',') > 0
+       THEN substring(substring(value, strpos(value, ' ') + 1), 1,
+                      strpos(substring(value, strpos(value, ' ') + 1), ',') - 1) END AS between
+FROM texts"""
+
+REWRITE_TEXT_SQL = """
+SELECT text_id, replace(value, '-', '/') AS replaced,
+  substring(value, 1, 2) || '**' || substring(value, 5) AS overlaid,
+  replace(replace(value, 'AB', 'W'), 'X1', 'Y2') AS replaced_each,
+  replace(value, '-', '') AS removed, reverse(value) AS reversed
+FROM texts"""
+
+_NAME_WORDS = f"""w AS (SELECT text_id, unnest({_WORDS}) AS word, generate_subscripts({_WORDS}, 1) AS pos
+                 FROM texts WHERE source = 'crm_name'),
+k AS (SELECT *, lower(substring(word, 1, 1)) AS key FROM w)"""
+
+NAMES_BY_INITIAL_SQL = f"""WITH {_NAME_WORDS}
+SELECT key, string_agg(word, '' ORDER BY text_id, pos) AS words, count(*) AS n, sum(length(word))::BIGINT AS chars
+FROM k GROUP BY key"""
+
+WORD_LENGTH_BY_INITIAL_SQL = f"""
+WITH w AS (SELECT unnest({_WORDS}) AS word FROM texts)
+SELECT lower(substring(word, 1, 1)) AS key, count(*) AS words, sum(length(word))::BIGINT AS total_length
+FROM w GROUP BY 1"""
