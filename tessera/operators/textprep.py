@@ -168,9 +168,16 @@ def substring_after(col: str | Column, sep: str) -> Column:
 
 
 def substring_between(col: str | Column, open_: str, close: str) -> Column:
-    """Text between the first ``open_`` and the next ``close`` after it; null if missing."""
+    """Text between the first ``open_`` and the next ``close`` after it; null if missing.
+
+    Linear time: the part before the opener and the part up to the closer are taken by
+    possessive runs that never backtrack (single-character delimiters).
+    """
     c = _c(col)
-    pattern = f"^(?s).*?{quote_regex(open_)}(.*?){quote_regex(close)}"
+    if len(open_) != 1 or len(close) != 1:
+        raise ValueError("single-character delimiters only")
+    o, k = (f"\\x{{{ord(ch):X}}}" for ch in (open_, close))
+    pattern = f"^[^{o}]*+{o}([^{k}]*+){k}"
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
 
 
