@@ -16,6 +16,8 @@ from tessera.sources.tables import CELLS, EMPLOYEES
 
 
 def test_weather_lines(spark):
+    # made-up lines for the test, deliberately including broken ones: a byte-order mark,
+    # a trailing CR, short and empty lines, letters in the temperature, a blank in a code
     lines = ["1950002201", "1950-01104", "1950+03105", "1950999901", "1951050002",
              "1951110009", "1952abcd01", "1952", "", "\ufeff1950002201", "1950002201\r",
              "1953-0010 1", "1953001001123456", "1953001001 23456"]
@@ -44,6 +46,7 @@ def test_record_highs_keep_strict_rises(spark):
 
 # ------------------------------------------------------------------ cells
 
+# made-up cells for the test; "admin" plays the protected row
 FIXTURE = [
     (b"admin", "mycf", b"qual1", 20, b"hidden"),
     (b"row1", "mycf", b"name", 20, b"test"),
@@ -122,6 +125,7 @@ def test_typed_rows(spark):
 # ------------------------------------------------------------------ staff
 
 def test_running_sums_balanced(spark):
+    # made-up staff records for the test (not real people), with null and repeated rows
     rows = [("Michael A", 3000, 6, "A", None), ("Andy B", 4500, 9, "B", None), ("Justin C", 3500, 7, "A", None),
             ("Berta D", 4000, 8, "B", None), ("Berta D", 4000, 8, "B", None), ("Berta D", 4000, 8, "D", None),
             ("Nul", None, None, "D", None), (None, 100, None, None, None)]
