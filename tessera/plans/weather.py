@@ -51,11 +51,11 @@ def max_temperature_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_weather(lines: DataFrame, out: str, layout: W.Layout = W.STANDARD,
-                   mode: str = "overwrite") -> None:
+                   mode: str = "errorifexists") -> None:
     """Write the readings table and the rejects table from one scan.
 
-    The output folder is partitioned by ``outcome`` (``reading`` / ``reject``); a rerun
-    with the same input and folder replaces both and gives the same tables.
+    The output folder is partitioned by ``outcome`` (``reading`` / ``reject``).  Parsing
+    is deterministic, so a rerun into a new folder gives the same two tables.
     """
     W.ingest_outcomes(lines, layout).write.mode(mode).partitionBy("outcome").parquet(out)
 

@@ -2,9 +2,9 @@
 
 Sources are file streams: new files landing in a folder are new input.  Progress lives
 in the query's checkpoint folder, so a stopped query resumes where it left off.  Sinks
-are ``foreachBatch`` writers that put each micro-batch under ``batch_id=<n>``,
-overwriting only that folder: a batch replayed after a failure rewrites the same files
-instead of adding rows, so the output is exactly once.
+are ``foreachBatch`` writers that put each micro-batch under ``batch_id=<n>``: a batch
+replayed after its write committed is skipped, and one replayed after a failed write
+rewrites only its own batch folder, so the output is exactly once.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import changes as CH
 from tessera.operators import weather as W
 from tessera.operators.cells import CELL_COLUMNS, COORD, newest
 from tessera.functions.codecs import decode_long
+from tessera.sources.tables import CELLS
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
@@ -31,9 +33,24 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a batch folder holds a finished write (its ``_SUCCESS`` marker)."""
+    try:
+        return len(spark.read.text(f"{path}/_SUCCESS").limit(1).collect()) >= 0
+    except AnalysisException:
+        return False
+
+
 def _batch_writer(out: str, write: Callable[[DataFrame, str], None]):
+    """Write each micro-batch once under ``batch_id=<n>``.
+
+    A batch replayed after its write committed is skipped; one replayed after a failed
+    write replaces what that failed attempt of this query left in its own batch folder.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{out}/batch_id={batch_id}")
+        path = f"{out}/batch_id={batch_id}"
+        if not _committed(batch.sparkSession, path):
+            write(batch, path)
     return run
 
 
@@ -123,30 +140,31 @@ def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, ch
 
     Batch ``n`` reads the snapshot written by the previous batch (or ``initial``), applies
     its records with :func:`tessera.operators.changes.apply_log` and writes snapshot
-    ``batch_id=n``; its per-record results go beside it.  A replayed batch recomputes
-    from the same predecessor and overwrites the same folder.
+    ``batch_id=n``; its per-record results go beside it.  A batch whose snapshot committed
+    is skipped on replay; otherwise it recomputes from the same predecessor.
     """
     spark = changes.sparkSession
 
     def latest_before(batch_id: int) -> DataFrame:
-        from tessera.sources.tables import CELLS
         if batch_id == 0:
             return spark.read.schema(CELLS).parquet(initial)
         return spark.read.schema(CELLS).parquet(f"{snapshot_root}/snapshots/batch_id={batch_id - 1}")
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        done = f"{snapshot_root}/snapshots/batch_id={batch_id}"
+        if _committed(spark, done):
+            return
         current = latest_before(batch_id)
         results, snap = CH.apply_log(current, batch, max_versions)
-        snap.select(*CELL_COLUMNS).write.mode("overwrite").parquet(
-            f"{snapshot_root}/snapshots/batch_id={batch_id}")
+        # results first: the snapshot's commit marker is what declares the batch done
         results.write.mode("overwrite").parquet(f"{snapshot_root}/results/batch_id={batch_id}")
+        snap.select(*CELL_COLUMNS).write.mode("overwrite").parquet(done)
 
     return (changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_latest_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    from tessera.sources.tables import CELLS
     snaps = spark.read.schema(T.StructType(list(CELLS.fields) + [T.StructField("batch_id", T.LongType())])) \
         .parquet(f"{snapshot_root}/snapshots")
     last = snaps.agg(F.max("batch_id")).first()[0]
