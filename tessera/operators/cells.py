@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.codecs import (decode_bool, decode_float, decode_int, decode_long,
                                       decode_text, decode_text_lenient, lit_bytes,
                                       prefix_successor)
+from tessera.functions.text import lower_simple
 from tessera.operators.sizing import broadcast_if_small
 
 COORD = ["row_key", "family", "qualifier"]
@@ -129,8 +130,9 @@ def filter_qualifier_prefix(cells: DataFrame, prefix: bytes) -> DataFrame:
 
 
 def value_contains_ci(substring: str) -> Column:
-    """Value, read as UTF-8 with invalid bytes replaced, contains ``substring`` ignoring case."""
-    return F.contains(F.lower(decode_text_lenient("value")), F.lit(substring.lower()))
+    """Value, read as UTF-8 with invalid bytes replaced, contains ``substring`` after simple
+    lower-casing of both sides."""
+    return F.contains(lower_simple(decode_text_lenient("value")), F.lit(substring.lower()))
 
 
 def filter_value(cells_newest: DataFrame, test: Column) -> DataFrame:
