@@ -9,6 +9,7 @@ rewrites only its own batch folder, so the output is exactly once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,11 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """Whether a batch folder holds a finished write (its ``_SUCCESS`` marker)."""
+    marker = f"{path}/_SUCCESS"
+    if "://" not in marker or marker.startswith("file:"):
+        return os.path.exists(marker[len("file:"):] if marker.startswith("file:") else marker)
     try:
-        return len(spark.read.text(f"{path}/_SUCCESS").limit(1).collect()) >= 0
+        return len(spark.read.text(marker).limit(1).collect()) >= 0
     except AnalysisException:
         return False
 

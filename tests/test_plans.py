@@ -71,3 +71,31 @@ def test_request_batch_is_broadcast(spark, base):
 
 def test_top_k_is_planned_as_top_k(spark, base):
     assert "TakeOrderedAndProject" in plan_of(staff.top_paid_employees(spark, base))
+
+
+READ_JOBS = [
+    cells.range_scan_newest, cells.time_range_scan, cells.newest_versions, cells.hide_protected_rows,
+    cells.filter_row_key_compare, cells.filter_row_regex, cells.filter_family_compare,
+    cells.filter_qualifier_compare, cells.filter_value_substring, cells.filter_single_column_value,
+    cells.prefix_scan, cells.page_rows, cells.filter_inclusive_stop, cells.filter_timestamps,
+    cells.column_page, cells.skip_rows_failing, cells.filter_list_ordered, cells.filter_column_prefix,
+    cells.multi_get_requests, cells.cell_exists_requests, cells.masked_gets, cells.row_width_profile,
+    cells.cells_to_typed_rows, cells.cell_sum_by_range, cells.sql_over_cells, cells.touched_row_keys,
+    staff.employee_summary, staff.salary_stats_by_category, staff.first_last_salary_by_category,
+    staff.salary_collect_by_category, staff.salary_rollup, staff.salary_cube, staff.salary_pivot_by_category,
+    staff.running_count_by_category, staff.all_remote_by_category, staff.employees_with_category,
+    staff.employees_left_category, staff.categories_right_employees, staff.employees_categories_full,
+    staff.employees_in_known_category, staff.employees_without_category, staff.top_paid_employees,
+    staff.dedupe_employees, staff.employee_category_pairs_by_initial, staff.partition_spread,
+    texts.characters_by_initial, texts.names_by_initial, texts.word_length_by_initial, texts.texts_by_length,
+    texts.common_prefix_by_source, texts.profile_text, weather.record_highs_by_year,
+    weather.station_year_summary, weather.yearly_temperature_moments, weather.dedupe_redelivered_lines,
+    weather.weather_quality_counters,
+]
+
+
+@pytest.mark.parametrize("job", READ_JOBS, ids=lambda j: j.__name__)
+def test_no_pairwise_joins(spark, base, job):
+    """Only the explicit, size-guarded cross join may pair every row with every row."""
+    plan = plan_of(job(spark, base))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
