@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,16 +63,25 @@ def sampled_counts(df: DataFrame, col: str, fraction: float, confidence: float,
                          ((b + root) / 2 / fraction).alias("high"))
 
 
+def _partition_rows(batches):
+    """One row per partition: the number of rows in its Arrow batches."""
+    n = 0
+    for batch in batches:
+        n += batch.num_rows
+    yield pa.RecordBatch.from_pydict({"n": [n]}, schema=pa.schema([("n", pa.int64())]))
+
+
 def count_within(df: DataFrame, timeout_ms: int, confidence: float) -> tuple[float, float, float, bool]:
     """Row count as an estimate with bounds, asked for within ``timeout_ms``.
 
-    Per-partition counts are summed with the approximate-sum action, which reports the
-    bounds of what it has seen; ``complete`` is true when the bounds have closed on the
-    exact total.  Only an empty projection is read, so no column data is scanned.
+    Each partition reports its row count from the lengths of its Arrow batches (no row
+    reaches Python one by one); the per-partition counts are summed with the
+    approximate-sum action, which reports the bounds of what it has seen.  ``complete``
+    is true when the bounds have closed on the exact total.
     """
     ship_package(df.sparkSession)
-    per_part = df.select().rdd.mapPartitions(lambda it: [float(sum(1 for _ in it))])
-    r = per_part.sumApprox(timeout_ms, confidence)
+    per_part = df.select(F.lit(True).alias("x")).mapInArrow(_partition_rows, "n BIGINT")
+    r = per_part.rdd.map(lambda row: float(row.n)).sumApprox(timeout_ms, confidence)
     low, high = float(r.low), float(r.high)
     est = float(r)
     complete = math.isclose(low, high) and math.isclose(low, est)
