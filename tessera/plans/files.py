@@ -8,5 +8,6 @@ from tessera.sources.files import file_inventory as list_files
 
 
 def file_inventory(spark: SparkSession, base: str) -> DataFrame:
-    """The Parquet files of the table folder: path, size and modification time."""
-    return list_files(spark, base, "*.parquet")
+    """The Parquet files of the table folder: path, size, modification time and a SHA-256
+    of their bytes, for checking a copy of the tables against its source."""
+    return list_files(spark, base, "*.parquet", with_checksum=True)

@@ -48,17 +48,20 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, root: str, glob: str = "*", with_content: bool = False,
-                   recursive: bool = True) -> DataFrame:
+                   with_checksum: bool = False, recursive: bool = True) -> DataFrame:
     """Files under ``root`` as a table of path, length and modification time.
 
     The listing itself is distributed by Spark's file index; file bytes are read only
-    when ``with_content`` is set, since the ``content`` column is pruned otherwise.
+    when ``with_content`` (the bytes) or ``with_checksum`` (their SHA-256) asks for them,
+    since the ``content`` column is pruned otherwise.
     """
     df = (spark.read.format("binaryFile")
           .option("pathGlobFilter", glob)
           .option("recursiveFileLookup", str(recursive).lower())
           .load(root))
     cols = [F.col("path"), F.col("length"), F.col("modificationTime").alias("modification_time")]
+    if with_checksum:
+        cols.append(F.sha2(F.col("content"), 256).alias("sha256"))
     if with_content:
         cols.append(F.col("content"))
     return df.select(*cols)

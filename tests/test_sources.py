@@ -55,3 +55,16 @@ def test_cell_table_families(spark, tmp_path):
     assert cell_store.read_cells(spark, path).count() == 4
     files = [r.row_key for r in cell_store.read_cells(spark, path).select("row_key").collect()]
     assert sorted(files) == [b"r0", b"r0", b"r1", b"r1"]
+
+
+def test_file_inventory_checksums(spark):
+    import hashlib
+    import os
+    from tessera.plans.files import file_inventory
+    base = data_dir("sf0.01")
+    rows = {r.path.replace("file:", ""): r for r in file_inventory(spark, base).collect()}
+    names = sorted(f for f in os.listdir(base) if f.endswith(".parquet"))
+    assert sorted(os.path.basename(p) for p in rows) == names
+    for p, r in rows.items():
+        data = open(p, "rb").read()
+        assert r.length == len(data) and r.sha256 == hashlib.sha256(data).hexdigest()
