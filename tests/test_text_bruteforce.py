@@ -131,3 +131,33 @@ def test_tokens_per_position_uniform(spark, scale):
         # chi-square with 31 degrees of freedom stays far below 80 for a uniform draw
         chi2 = sum((counts[c] - expected) ** 2 / expected for c in alphabet)
         assert chi2 < 80
+
+
+def _one(mapped: str, c: str) -> str:
+    # a one-to-one mapping keeps its result; a one-to-many (full) mapping leaves c unchanged
+    return mapped if len(mapped) == 1 else c
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_case_mapping_whole_table(spark, scale):
+    def up(c):
+        return _one(c.upper(), c)
+
+    def title(c):
+        return _one(c.title(), c)
+
+    def swap(c):
+        if c.isupper() or (c.istitle() and not c.islower()):
+            return simple_lower(c)
+        return up(c) if c.islower() else c
+
+    vals = {tid: v for tid, _src, v in rows(scale)}
+    for r in texts.normalize_case(spark, data_dir(scale)).collect():
+        v = vals[r.text_id]
+        if v is None:
+            assert r.upper is None and r.swapped is None
+            continue
+        assert r.capitalized == (title(v[0]) + v[1:] if v else v)
+        assert r.uncapitalized == (simple_lower(v[0]) + v[1:] if v else v)
+        assert r.upper == "".join(map(up, v)) and r.lower == "".join(map(simple_lower, v))
+        assert r.swapped == "".join(map(swap, v))
