@@ -65,6 +65,19 @@ def encode_text(col: str | Column) -> Column:
     return _c(col).cast("binary")
 
 
+def encode_bool(col: str | Column) -> Column:
+    """true → FF, false → 00."""
+    c = _c(col)
+    return F.when(c.isNotNull(), F.when(c, F.lit(bytearray(b"\xff"))).otherwise(F.lit(bytearray(b"\x00"))))
+
+
+def encode_float(col: str | Column) -> Column:
+    """FLOAT → its 4 IEEE 754 bytes."""
+    c = _c(col).cast("float")
+    bits = F.reflect(F.lit("java.lang.Float"), F.lit("floatToIntBits"), c).cast("int")
+    return F.when(c.isNotNull(), encode_int(bits))
+
+
 def lit_bytes(b: bytes | str) -> Column:
     """A BINARY literal."""
     if isinstance(b, str):

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.codecs import (decode_bool, decode_float, decode_int, decode_long,
-                                      decode_text, decode_text_lenient, lit_bytes,
-                                      prefix_successor)
+                                      decode_text, decode_text_lenient, encode_bool,
+                                      encode_float, encode_int, encode_long, encode_text,
+                                      lit_bytes, prefix_successor)
 from tessera.functions.text import lower_simple
 from tessera.operators.sizing import broadcast_if_small
 
@@ -284,6 +285,35 @@ DECODERS = {
 }
 
 
+# encoders by type name, for turning typed columns into cell values
+ENCODERS = {
+    "string": encode_text,
+    "boolean": encode_bool,
+    "int": encode_int,
+    "bigint": encode_long,
+    "long": encode_long,
+    "float": encode_float,
+}
+
+
+def rows_to_cells(df: DataFrame, key: str | Column, mapping: dict[str, tuple[str, bytes, str]],
+                  ts: int | Column) -> DataFrame:
+    """Typed records to cells: one cell per non-null mapped column, ``ts`` as version.
+
+    ``key`` gives the row key (cast to bytes); each ``name -> (family, qualifier, type)``
+    encodes column ``name``.  One projection and one explode, so the table is read once.
+    """
+    k = (F.col(key) if isinstance(key, str) else key).cast("binary")
+    version = F.lit(ts) if isinstance(ts, int) else ts
+    entries = F.array(*[
+        F.struct(F.lit(family).alias("family"), lit_bytes(qualifier).alias("qualifier"),
+                 ENCODERS[t](F.col(name)).alias("value"))
+        for name, (family, qualifier, t) in mapping.items()])
+    return (df.select(k.alias("row_key"), version.cast("bigint").alias("ts"), F.inline(entries))
+            .where(F.col("value").isNotNull())
+            .select("row_key", "family", "qualifier", "ts", "value"))
+
+
 def cells_to_rows(cells_newest: DataFrame, mapping: dict[str, tuple[str, bytes, str]]) -> DataFrame:
     """One row per row key with a typed column per ``name -> (family, qualifier, type)``.
 
