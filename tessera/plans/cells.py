@@ -196,7 +196,7 @@ def touched_row_keys(spark: SparkSession, base: str) -> DataFrame:
     return changes.union(lookups)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 
 _NEWEST = "QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) = 1"
 _CELL = "SELECT row_key, family, qualifier, ts, value FROM cells"

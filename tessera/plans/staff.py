@@ -313,7 +313,7 @@ def employee_category_pairs_by_initial(spark: SparkSession, base: str) -> DataFr
     return e.join(broadcast_if_small(c), "key", "inner").select("key", "name", "cag")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 
 EMPLOYEE_SUMMARY_SQL = """
 SELECT count(*) AS rows, count(salary) AS salaries, count(DISTINCT salary) AS distinct_salaries,

@@ -48,7 +48,7 @@ def stream_apply_changes(spark: SparkSession, base: str) -> DataFrame:
     return S.read_latest_snapshot(spark, root)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 
 
 STREAM_MAX_TEMPERATURE_BY_YEAR_SQL = _weather.MAX_TEMPERATURE_BY_YEAR_SQL

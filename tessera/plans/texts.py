@@ -248,7 +248,7 @@ def assign_tokens(spark: SparkSession, base: str, seed: int = 7, length: int = 8
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 
 # white space for DuckDB (RE2): controls, then the space separators other than no-break ones
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{0020}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}]"

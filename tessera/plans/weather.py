@@ -155,7 +155,7 @@ def count_lines_to_cell(spark: SparkSession, base: str, ts: int = 1) -> DataFram
     return read_cells(spark, out)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 
 _PARSED_SQL = r"""
 parsed AS (

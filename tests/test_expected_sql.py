@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every query whose result is stated in SQL returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -26,13 +26,13 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_reference_sql_found():
+def test_expected_sql_found():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,fn,sql", PAIRS)
-def test_query_matches_reference_sql(spark, scale, mod, fn, sql):
+def test_query_matches_expected_sql(spark, scale, mod, fn, sql):
     base = data_dir(scale)
     got = spark_rows(fn(spark, base))
     want = duck_rows(duck(base), sql)
