@@ -194,7 +194,7 @@ CROSS_MAX_ROWS = 10_000
 
 def employees_category_cross(spark: SparkSession, base: str) -> DataFrame:
     """Every (record, category) pair.  The output grows as records × categories, so the
-    category side must be a bounded reference table; a larger one is refused."""
+    category side must be a bounded lookup table; a larger one is refused."""
     cat = _cat(spark, base)
     if not row_count_at_most(cat, CROSS_MAX_ROWS):
         raise ValueError("category table too large for a cartesian product")
@@ -304,7 +304,7 @@ def salary_squared_udf(spark: SparkSession, base: str) -> DataFrame:
 def employee_category_pairs_by_initial(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of a staff name and a category code with the same lower-cased initial.
 
-    An equi-join on the initial: the category side is a small reference table, so the
+    An equi-join on the initial: the category side is a small lookup table, so the
     output stays proportional to the staff records.
     """
     e = _emp(spark, base).select("name", initial_key("name").alias("key")).where(F.col("key").isNotNull())

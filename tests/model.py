@@ -1,4 +1,4 @@
-"""A plain-Python model of change application, used as a brute-force reference.
+"""A plain-Python model of change application, used as a brute-force check.
 
 Cells are ``{(row_key, family, qualifier): {ts: value}}``; records are dicts with the
 change-log columns.  Records are applied one at a time in (seq, op, family, qualifier,

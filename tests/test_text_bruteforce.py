@@ -1,4 +1,4 @@
-"""Text jobs without reference SQL, checked against plain Python over the whole table."""
+"""Text jobs whose results are not stated in SQL, checked against plain Python over the whole table."""
 
 from __future__ import annotations
 
