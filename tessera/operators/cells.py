@@ -200,8 +200,9 @@ def _request_match(c: DataFrame, r: DataFrame) -> Column:
         (c["row_key"] == r["row_key"])
         & (r["family"].isNull() | (c["family"] == r["family"]))
         & (r["qualifier"].isNull() | (c["qualifier"] == r["qualifier"]))
-        & (r["min_ts"].isNull() | (c["ts"] >= r["min_ts"]))
-        & (r["max_ts"].isNull() | (c["ts"] < r["max_ts"]))
+        # the version range applies when both of its ends are given
+        & (r["min_ts"].isNull() | r["max_ts"].isNull()
+           | ((c["ts"] >= r["min_ts"]) & (c["ts"] < r["max_ts"])))
     )
 
 

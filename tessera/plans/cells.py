@@ -237,7 +237,7 @@ _GETS = """hits AS (
   FROM {requests} r JOIN {cells} c ON c.row_key = r.row_key
    AND (r.family IS NULL OR c.family = r.family)
    AND (r.qualifier IS NULL OR c.qualifier = r.qualifier)
-   AND (r.min_ts IS NULL OR c.ts >= r.min_ts) AND (r.max_ts IS NULL OR c.ts < r.max_ts)
+   AND (r.min_ts IS NULL OR r.max_ts IS NULL OR (c.ts >= r.min_ts AND c.ts < r.max_ts))
   QUALIFY row_number() OVER (PARTITION BY r.request_id, c.family, c.qualifier ORDER BY c.ts DESC)
           <= coalesce(r.max_versions, 1)
 )"""
