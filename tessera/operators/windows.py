@@ -23,6 +23,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+def range_chunks(df: DataFrame, order: Sequence[Column | str], chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``: the rows range-partitioned on ``order`` into contiguous, similar-sized
+    chunks, numbered in order.  Rows equal on the whole order share a chunk."""
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+
+
 def running_sum_mean(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
                      value: str, sum_name: str = "running_sum", mean_name: str = "running_avg",
                      chunks: int | None = None) -> DataFrame:
@@ -32,10 +39,7 @@ def running_sum_mean(df: DataFrame, groups: Sequence[str], order: Sequence[Colum
 
     ``order`` must make tied rows interchangeable (equal in every column that matters).
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*groups, *order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_chunk", F.spark_partition_id())
+    ranged = range_chunks(df, [*groups, *order], chunks)
 
     per_chunk = ranged.groupBy(*groups, "_chunk").agg(
         F.sum(value).alias("_cs"), F.count(value).alias("_cc"))
@@ -70,9 +74,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos",
     Rows are range-partitioned on ``order``; each chunk numbers its rows locally and adds
     the row count of all earlier chunks, taken from a table of one count per chunk.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    ranged = range_chunks(df, order, chunks)
     counts = ranged.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

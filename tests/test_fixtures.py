@@ -186,3 +186,14 @@ def test_common_prefix(spark):
                                 ("w", "same"), ("w", "same")], "g STRING, v STRING")
     got = {r.g: r.prefix for r in TP.common_prefix(df, "g", "v").collect()}
     assert got == {"s": "ab", "t": "", "w": "same"}
+
+
+def test_hot_group_spreads_over_chunks(spark):
+    from tessera.operators.windows import range_chunks
+    # one group holds 95% of the rows; its order key still splits it into similar chunks
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 20 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"), F.col("id").alias("k"))
+    sizes = {r["_chunk"]: r["count"] for r in range_chunks(df, ["g", "k"], 8).groupBy("_chunk").count().collect()}
+    hot_chunks = range_chunks(df, ["g", "k"], 8).where("g = 'hot'").select("_chunk").distinct().count()
+    assert hot_chunks >= 6
+    assert max(sizes.values()) <= 2 * (20000 / 8)
