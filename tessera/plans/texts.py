@@ -356,3 +356,23 @@ WORD_LENGTH_BY_INITIAL_SQL = f"""
 WITH w AS (SELECT unnest({_WORDS}) AS word FROM texts)
 SELECT lower(substring(word, 1, 1)) AS key, count(*) AS words, sum(length(word))::BIGINT AS total_length
 FROM w GROUP BY 1"""
+
+CHARACTERS_BY_INITIAL_SQL = f"""WITH {_NAME_WORDS}
+SELECT key, flatten(list(string_split(word, '') ORDER BY text_id, pos)) AS chars FROM k GROUP BY key"""
+
+LOOKUP_WORDS_BY_KEY_SQL = f"""WITH {_NAME_WORDS}
+SELECT text_id, (pos - 1)::INTEGER AS word_pos, word, upper(word) AS upper FROM k WHERE key = 's'"""
+
+MATCH_TEXT_SQL = """
+SELECT text_id,
+  coalesce(contains(value, 'Road'), false) AS has_road,
+  coalesce(contains(lower(value), 'road'), false) AS has_road_ci,
+  coalesce(starts_with(value, 'AB'), false) AS starts_ab,
+  coalesce(starts_with(lower(value), 'ab'), false) AS starts_ab_ci,
+  coalesce(starts_with(value, 'AB') OR starts_with(value, 'ZX'), false) AS starts_any,
+  coalesce(ends_with(value, 'RED'), false) AS ends_red,
+  coalesce(ends_with(lower(value), 'red'), false) AS ends_red_ci,
+  coalesce(ends_with(value, 'RED') OR ends_with(value, 'X1'), false) AS ends_any,
+  coalesce(value = '+7', false) AS is_plus7,
+  coalesce(lower(value) = 'nan', false) AS is_nan_ci
+FROM texts"""
