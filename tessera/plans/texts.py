@@ -376,3 +376,23 @@ SELECT text_id,
   coalesce(value = '+7', false) AS is_plus7,
   coalesce(lower(value) = 'nan', false) AS is_nan_ci
 FROM texts"""
+
+PROFILE_TEXT_SQL = f"""
+SELECT source, count(*) AS rows,
+  count(*) FILTER (WHERE regexp_full_match(value, '\\p{{Lu}}+')) AS all_upper,
+  count(*) FILTER (WHERE regexp_full_match(value, '\\p{{Ll}}+')) AS all_lower,
+  count(*) FILTER (WHERE value IS NULL OR regexp_full_match(value, '{_WS}*')) AS blank,
+  count(*) - count(*) FILTER (WHERE value IS NULL OR regexp_full_match(value, '{_WS}*')) AS not_blank,
+  count(*) FILTER (WHERE value IS NULL OR value = '') AS empty,
+  count(*) - count(*) FILTER (WHERE value IS NULL OR value = '') AS not_empty,
+  count(*) FILTER (WHERE regexp_full_match(value, '\\p{{Nd}}+')) AS numeric,
+  count(*) FILTER (WHERE regexp_full_match(value, '[\\p{{Nd}} ]*')) AS numeric_space
+FROM texts GROUP BY source"""
+
+COMMON_PREFIX_BY_SOURCE_SQL = """
+WITH m AS (SELECT source, min(value) AS lo, max(value) AS hi FROM texts WHERE value IS NOT NULL GROUP BY source)
+SELECT source, substring(lo, 1, coalesce(
+  (SELECT min(i) FROM range(1, least(length(lo), length(hi)) + 1) t(i)
+   WHERE substring(lo, i::BIGINT, 1) <> substring(hi, i::BIGINT, 1)) - 1,
+  least(length(lo), length(hi)))) AS prefix
+FROM m"""
