@@ -396,3 +396,13 @@ SELECT source, substring(lo, 1, coalesce(
    WHERE substring(lo, i::BIGINT, 1) <> substring(hi, i::BIGINT, 1)) - 1,
   least(length(lo), length(hi)))) AS prefix
 FROM m"""
+
+NORMALIZE_CASE_SQL = """
+SELECT text_id,
+  upper(substring(value, 1, 1)) || substring(value, 2) AS capitalized,
+  lower(substring(value, 1, 1)) || substring(value, 2) AS uncapitalized,
+  upper(value) AS upper, lower(value) AS lower,
+  CASE WHEN value IS NOT NULL THEN array_to_string(list_transform(string_split(value, ''), lambda c:
+    CASE WHEN c = upper(c) AND c <> lower(c) THEN lower(c)
+         WHEN c = lower(c) AND c <> upper(c) THEN upper(c) ELSE c END), '') END AS swapped
+FROM texts"""
