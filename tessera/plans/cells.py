@@ -322,3 +322,7 @@ FROM p"""
 SQL_OVER_CELLS_SQL = _TYPED + """
 SELECT try(decode(city)) AS city, count(*) AS users, sum(""" + _LONG.format(v="hits") + """)::BIGINT AS total_hits
 FROM p GROUP BY 1"""
+
+EXPORT_CELLS_TO_TEXT_SQL = f"""WITH n AS ({_CELL} {_NEWEST})
+SELECT row_key, list_reduce(list(value ORDER BY family, qualifier), lambda a, b: a || '|'::BLOB || b) AS joined
+FROM n GROUP BY row_key"""
