@@ -70,3 +70,15 @@ def test_counters_ignore_replayed_copies(spark, tmp_path):
     again = {(bytes(r.row_key), r.family, bytes(r.qualifier)): r.value for r in S.read_counters(spark, out).collect()}
     assert first == again and len(first) > 0
     assert changes.where(F.col("op") == "increment").count() > 0
+
+
+def test_streamed_changes_equal_batch_snapshot(spark):
+    from tessera.operators import changes as CH
+    from tessera.plans import streams
+
+    base = data_dir("sf0.01")
+    streamed = streams.stream_apply_changes(spark, base)
+    _, batch = CH.apply_log(read_table(spark, base, "cells"), read_table(spark, base, "changes"))
+    cols = ["row_key", "family", "qualifier", "ts", "value"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
