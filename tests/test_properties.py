@@ -6,6 +6,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import model
 from tessera.operators import cells as C
@@ -92,3 +93,46 @@ def test_same_result_on_one_and_many_partitions(spark):
         assert results["1"] == results["13"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+cell_keys = st.sampled_from([b"a", b"a\xff", b"ab", b"b", b"b\x00", b"\xff"])
+cell_rows = st.lists(st.tuples(cell_keys, fams, quals, versions, values), min_size=1, max_size=14,
+                     unique_by=lambda c: c[:4])
+
+
+def _newest_model(rows):
+    best = {}
+    for k, f, q, t, v in rows:
+        if (k, f, q) not in best or t > best[(k, f, q)][0]:
+            best[(k, f, q)] = (t, v)
+    return {(k, f, q, t, v) for (k, f, q), (t, v) in best.items()}
+
+
+def _cells_set(df):
+    return {(bytes(r.row_key), r.family, bytes(r.qualifier), r.ts, bytes(r.value)) for r in df.collect()}
+
+
+@SETTINGS
+@given(cell_rows, cell_keys, st.integers(0, 2), st.integers(1, 2))
+def test_cell_filters_agree_with_model(spark, rows, key, offset, limit):
+    cells = spark.createDataFrame(rows, CELLS)
+    newest = _newest_model(rows)
+    n = C.newest(cells)
+    assert _cells_set(n) == newest
+    # key range, prefix and compare filters keep whole rows by key
+    assert _cells_set(C.newest(C.key_range(cells, key, None))) == {c for c in newest if c[0] >= key}
+    assert _cells_set(C.newest(C.key_prefix(cells, key))) == {c for c in newest if c[0].startswith(key)}
+    assert _cells_set(C.newest(C.filter_row_key(cells, "<=", key))) == {c for c in newest if c[0] <= key}
+    # column pagination per row in (family, qualifier) order
+    by_row: dict = {}
+    for c in sorted(newest, key=lambda c: (c[0], c[1], c[2])):
+        by_row.setdefault(c[0], []).append(c)
+    paged = {c for cs in by_row.values() for c in cs[offset:offset + limit]}
+    assert _cells_set(C.column_page(n, limit, offset)) == paged
+    # skip: rows with an empty newest value disappear whole
+    failing = {c[0] for c in newest if c[4] == b""}
+    assert _cells_set(C.skip_rows(n, F.octet_length("value") > 0)) == {c for c in newest if c[0] not in failing}
+    # single column value: rows whose newest info:a is not x drop; rows lacking it stay
+    bad = {c[0] for c in newest if c[1] == "info" and c[2] == b"a" and c[4] != b"x"}
+    got = _cells_set(C.filter_column_value(n, "info", b"a", "=", b"x", False))
+    assert got == {c for c in newest if c[0] not in bad}
