@@ -136,3 +136,30 @@ def test_cell_filters_agree_with_model(spark, rows, key, offset, limit):
     bad = {c[0] for c in newest if c[1] == "info" and c[2] == b"a" and c[4] != b"x"}
     got = _cells_set(C.filter_column_value(n, "info", b"a", "=", b"x", False))
     assert got == {c for c in newest if c[0] not in bad}
+
+
+request = st.tuples(cell_keys, fams | st.none(), quals | st.none(), versions | st.none(),
+                    versions | st.none(), st.integers(0, 3) | st.none())
+
+
+@SETTINGS
+@given(cell_rows, st.lists(request, min_size=1, max_size=6))
+def test_gets_agree_with_model(spark, rows, reqs):
+    from tessera.sources.tables import LOOKUPS
+    cells = spark.createDataFrame(rows, CELLS)
+    lookups = spark.createDataFrame([(i,) + r for i, r in enumerate(reqs)], LOOKUPS)
+    want = set()
+    for i, (k, f, q, lo, hi, mv) in enumerate(reqs):
+        hits: dict = {}
+        for ck, cf, cq, t, v in rows:
+            if ck != k or (f is not None and cf != f) or (q is not None and cq != q):
+                continue
+            if lo is not None and hi is not None and not lo <= t < hi:
+                continue
+            hits.setdefault((cf, cq), []).append((t, v))
+        keep = 1 if mv is None else mv
+        found = [(i, k, cf, cq, t, v) for (cf, cq), vs in hits.items() for t, v in sorted(vs, reverse=True)[:keep]]
+        want |= set(found) if found else {(i, k, None, None, None, None)}
+    got = {(r.request_id, bytes(r.row_key), r.family, None if r.qualifier is None else bytes(r.qualifier), r.ts,
+            None if r.value is None else bytes(r.value)) for r in C.multi_get(cells, lookups).collect()}
+    assert got == want
