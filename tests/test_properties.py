@@ -163,3 +163,25 @@ def test_gets_agree_with_model(spark, rows, reqs):
     got = {(r.request_id, bytes(r.row_key), r.family, None if r.qualifier is None else bytes(r.qualifier), r.ts,
             None if r.value is None else bytes(r.value)) for r in C.multi_get(cells, lookups).collect()}
     assert got == want
+
+
+increment = st.fixed_dictionaries({
+    "seq": st.integers(1, 30), "op": st.just("increment"), "row_key": st.sampled_from([b"hot", b"r2"]),
+    "family": st.sampled_from(["stats", "cf9"]), "qualifier": st.sampled_from([b"hits", b"clicks"]),
+    "ts": st.none(), "value": st.none(), "delta": st.integers(-5, 5) | st.none(),
+    "check_family": st.none(), "check_qualifier": st.none(), "check_value": st.none(),
+})
+
+
+@SETTINGS
+@given(st.lists(cell, max_size=6, unique_by=lambda c: c[:4]), st.lists(increment, min_size=1, max_size=40))
+def test_increments_agree_with_model(spark, cell_rows, incs):
+    cols = [f.name for f in CHANGES.fields]
+    full = [dict(r, sent_at=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) for r in incs]
+    cells_df = spark.createDataFrame(cell_rows, CELLS)
+    changes_df = spark.createDataFrame([tuple(r[c] for c in cols) for r in full], CHANGES)
+    state = model.cells_state([dict(zip(["row_key", "family", "qualifier", "ts", "value"], c)) for c in cell_rows])
+    want = model.increments(state, full)
+    got = [(r.seq, bytes(r.row_key), r.family, bytes(r.qualifier), r.value, r.ok)
+           for r in CH.apply_increments(cells_df, CH.valid_increments(changes_df)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
