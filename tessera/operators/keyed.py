@@ -49,8 +49,9 @@ def sampled_counts(df: DataFrame, col: str, fraction: float, confidence: float,
     whole table of intervals holds at once with the stated confidence, not just each
     interval on its own.
     """
+    # the sampled counts are needed twice (their number sets z): materialise them once
     counts = (df.sample(withReplacement=False, fraction=fraction, seed=seed)
-              .groupBy(col).agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(col).agg(F.count(F.lit(1)).alias("n"))).checkpoint(eager=True)
     values = max(counts.count(), 1)
     z = NormalDist().inv_cdf(1 - (1 - confidence) / (2 * values))
     k = z * z * (1 - fraction)
