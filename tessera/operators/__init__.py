@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: weather records, cells, changes, text, keyed folds, windows, ML."""
