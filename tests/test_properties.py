@@ -185,3 +185,31 @@ def test_increments_agree_with_model(spark, cell_rows, incs):
     got = [(r.seq, bytes(r.row_key), r.family, bytes(r.qualifier), r.value, r.ok)
            for r in CH.apply_increments(cells_df, CH.valid_increments(changes_df)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 20),
+                          st.integers(-5, 5) | st.none()), min_size=1, max_size=60),
+       st.integers(1, 9))
+def test_balanced_windows_agree_with_pandas(spark, rows, chunks):
+    import pandas as pd
+    from tessera.operators.windows import global_row_number, running_sum_mean
+
+    data = [(g, k, v, i) for i, (g, k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g STRING, k INT, v INT, i INT")
+    order = [F.col("k").asc_nulls_first(), F.col("i").asc_nulls_first()]
+    got = {r.i: (r.running_sum, r.running_avg) for r in running_sum_mean(df, ["g"], order, "v", chunks=chunks).collect()}
+    pdf = pd.DataFrame(data, columns=["g", "k", "v", "i"]).sort_values(["k", "i"])
+    for _g, part in pdf.groupby(pdf["g"].fillna("<null>"), sort=False):
+        vals = part["v"].tolist()
+        total, n = 0, 0
+        for idx, v in zip(part["i"], vals):
+            if v is not None and v == v:
+                total += int(v)
+                n += 1
+            want = (total, total / n) if n else (None, None)
+            assert got[idx][0] == want[0]
+            assert (got[idx][1] is None and want[1] is None) or abs(got[idx][1] - want[1]) < 1e-9
+    numbered = sorted((r.pos, r.k, r.i) for r in global_row_number(df, [F.col("k").desc(), F.col("i")], "pos", chunks).collect())
+    expected = sorted(((k, i) for _g, k, _v, i in data), key=lambda x: (-x[0], x[1]))
+    assert [(p, k, i) for p, k, i in numbered] == [(n + 1, k, i) for n, (k, i) in enumerate(expected)]
