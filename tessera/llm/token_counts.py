@@ -24,8 +24,8 @@ PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s
 #: Characters that ``PIECES`` and the library put in the same class; a text with any other one
 #: (rare number signs, separators, later additions to Unicode) is left to the library as a whole.
 OTHER_CHARACTERS = re.compile(
-    r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-՗‐-‧‰-⁞₠-₿←-⏿"
-    r"─-⛿、-〆ぁ-ゖァ-ヺ一-龥가-힣]")
+    r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf\u2190-\u23ff"
+    r"\u2500-\u26ff\u3001-\u3006\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
 #: Pieces that a task remembers beside those of the vocabulary, before it starts anew.
 REMEMBERED = 400_000
 
