@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,16 +52,27 @@ def features(part: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def counted_features(texts: pa.Array) -> pa.Array:
-    """For each text its bucket numbers and how often each occurs, as 32-bit numbers."""
+    """For each text its bucket numbers and how often each occurs, packed by ``_pack``."""
     out = []
     for part in slices(texts):
         kinds = list(features(part))
         for k in range(part.n):
             own, n = np.unique(np.concatenate([f[b[k] : b[k + 1]] for f, b in kinds]), return_counts=True)
-            out.append(np.concatenate([own, n]).astype(np.int32).tobytes())
+            out.append(_pack(own, n))
     return pa.array(out, pa.binary())
 
 
+def _pack(own: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted bucket numbers as differences, then the counts, compressed: a tenth of the size."""
+    return zstandard.ZstdCompressor(level=1).compress(np.concatenate([np.diff(own, prepend=0), n]).astype(np.int32).tobytes())
+
+
+def _unpack(row: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket numbers and the share of each in the text."""
+    steps, n = np.frombuffer(zstandard.ZstdDecompressor().decompress(row), np.int32).reshape(2, -1)
+    return np.cumsum(steps), (n / max(n.sum(), 1)).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Model:
     """``weights``: what each bucket adds to the log odds of class 1, as a mean; ``bias`` adds once."""
@@ -96,14 +108,10 @@ def train(rows: list[bytes], labels: np.ndarray, dim: int = 12, epochs: int = 8,
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dim, 1 / dim, (BUCKETS, dim)).astype(np.float32)
     layer, bias = np.zeros((2, dim), np.float32), np.zeros(2, np.float32)
-    docs = []
-    for row in rows:
-        own, n = np.frombuffer(row, np.int32).reshape(2, -1)
-        docs.append((own, (n / max(n.sum(), 1)).astype(np.float32)))
-    steps, step = max(1, epochs * len(docs)), 0
+    steps, step = max(1, epochs * len(rows)), 0
     for _ in range(epochs):
-        for k in rng.permutation(len(docs)):
-            own, share = docs[k]
+        for k in rng.permutation(len(rows)):
+            own, share = _unpack(rows[k])
             now = rate * (1 - step / steps)
             step += 1
             mean = share @ vectors[own]
