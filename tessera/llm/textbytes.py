@@ -66,6 +66,23 @@ class Texts:
         new[at] = inside[at]
         return np.flatnonzero(new)
 
+    def lengths(self, starts: np.ndarray) -> np.ndarray:
+        """Bytes of each word."""
+        inside = ~_BLANK[self.data]
+        blanks = np.zeros(len(inside) + 1, np.int64)
+        np.cumsum(~inside, out=blanks[1:])
+        upto = np.append(starts[1:], len(inside))
+        return upto - starts - (blanks[upto] - blanks[starts])
+
+    def parts(self, size: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
+        """The same documents in slices of about ``size`` bytes, each with the place where it begins."""
+        first = 0
+        while first < self.n:
+            last = max(first + 1, int(np.searchsorted(self.bounds, self.bounds[first] + size, "right")) - 1)
+            at = int(self.bounds[first])
+            yield at, Texts(self.first + first, self.data[at : self.bounds[last]], self.bounds[first : last + 1] - at)
+            first = last
+
     def line_starts(self) -> np.ndarray:
         """Where each line begins; a document begins a line."""
         after = np.flatnonzero(self.data == 0x0A) + 1
@@ -122,11 +139,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         return
     bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
-        yield Texts(first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
-        first = last
+    for _, part in Texts(0, data[bounds[0] : bounds[-1]], bounds - bounds[0]).parts(size):
+        yield part
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
