@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tessera.llm.common import fold_of, read
+from tessera.session import ship_package
 
 #: Documents and bytes that a language's dictionary is made of at most.
 SAMPLE_DOCS, DICTIONARY_BYTES = 200, 1 << 16
@@ -32,6 +33,7 @@ def samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]
 
     ``docs`` has doc_id, text and lang; rows without a language or text don't count.
     """
+    ship_package(docs.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "doc_id")

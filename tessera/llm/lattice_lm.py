@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import fold_of, read, stored
 from tessera.llm.packing import Tokens
 from tessera.llm.textbytes import Texts, mix, slices, totals
+from tessera.session import ship_package
 
 #: Words whose counts are sent to all tasks, at most.
 FREQUENT = 400_000
@@ -215,6 +216,7 @@ def score(docs: DataFrame, training: DataFrame, tokenizer_file: str) -> DataFram
     ``training`` has the texts to learn from.  Scores are base-10 logs of the text's probability, the plain word
     model's in base_score.  A null text counts as empty and has only its end.
     """
+    ship_package(docs.sparkSession)
     start = first_lattice(tokenizer_file)
     counts = corpus_counts(training, start)
     words = counts.where(~F.col("piece"))

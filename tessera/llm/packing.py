@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import read
 from tessera.llm.textbytes import slices, totals
+from tessera.session import ship_package
 
 DIMENSIONS, BITS = 4, 12
 #: The id that ends each document.
@@ -121,6 +122,7 @@ def pack(doc_id: Column, text: Column, docs: DataFrame, tokenizer_file: str, roo
 
     A null text counts as empty and has only the end token.  Sequence ids are unique, not gapless.
     """
+    ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokens = docs.sparkSession.sparkContext.broadcast(Tokens(f.read()))  # the vocabulary, a few megabytes
 

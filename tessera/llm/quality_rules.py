@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import free_name, read, stored
 from tessera.llm.textbytes import owners, shingles, slices, struct_array, totals
 from tessera.operators.sizing import broadcast_if_small
+from tessera.session import ship_package
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -63,6 +64,7 @@ def _repeated(words: np.ndarray, bounds: np.ndarray, n: int = 3) -> np.ndarray:
 
 def measure(docs: DataFrame, text: str = "text", name: str = "measured") -> DataFrame:
     """``docs`` with a struct column ``name`` of counts and shares for each text (null: empty)."""
+    ship_package(docs.sparkSession)
     count = F.arrow_udf(measurements, "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
     return docs.withColumn(name, count(docs[text]))
 

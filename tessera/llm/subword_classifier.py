@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import fold_of, free_name, read
 from tessera.llm.textbytes import Texts, slices, totals
+from tessera.session import ship_package
 
 BUCKETS = 1 << 17
 #: Labelled documents that a model learns from at most; the ids with the smallest hashes are taken.
@@ -133,6 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows:
     ``docs`` has doc_id and text, ``labels`` doc_id and the label; rows without a label or id
     don't count.
     """
+    ship_package(docs.sparkSession)
     sample = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
         .select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("mark"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.common import read
+from tessera.session import ship_package
 
 #: The split of byte-level BPE: contractions, then letters, digits or other signs with at most one
 #: space in front, then white space.
@@ -84,9 +85,11 @@ class TokenCounter:
 
 def count_tokens(text: Column, tokenizer_file: str) -> Column:
     """Number of tokens of ``text`` (null: 0) under the byte-level BPE in ``tokenizer_file``."""
+    spark = SparkSession.getActiveSession()
+    ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         counter = TokenCounter(f.read())
-    sent = SparkSession.getActiveSession().sparkContext.broadcast(counter)  # the vocabulary, a few megabytes
+    sent = spark.sparkContext.broadcast(counter)  # the vocabulary, a few megabytes
     return F.arrow_udf(lambda texts: sent.value.count(texts), "long")(text)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read, stored
+from tessera.session import ship_package
 
 BUCKET_ROWS, QUERY_ROWS = 4096, 512
 #: Least cosine from which on the main coordinate is looked at instead of the length.
@@ -107,6 +108,7 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 10, vec_id: str = "
     Equal scores rank by id.  Rows with a query's own id are never its results.  Queries and buckets
     meet block by block, so neither has to fit into one task.
     """
+    ship_package(rows.sparkSession)
     whole = stored(whole_vectors(rows, vec_id, vector), "whole-vectors")
     by_length = [F.desc("length"), F.asc("id")]
     buckets = stored(whole.repartitionByRange(*by_length).sortWithinPartitions(*by_length).mapInArrow(_blocks(BUCKET_ROWS), _BLOCK), "vector-buckets")
