@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_dir
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -25,9 +27,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 
 def range_chunks(df: DataFrame, order: Sequence[Column | str], chunks: int | None = None) -> DataFrame:
     """Add ``_chunk``: the rows range-partitioned on ``order`` into contiguous, similar-sized
-    chunks, numbered in order.  Rows equal on the whole order share a chunk."""
+    chunks, numbered in order.  Rows equal on the whole order share a chunk.
+
+    The chunks are checkpointed: a second evaluation could draw other borders, and totals of
+    one set of chunks don't fit the rows of another."""
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
 
 
 def running_sum_mean(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import initial_key
-from tessera.operators.sizing import broadcast_if_small, row_count_at_most
+from tessera.operators.sizing import broadcast_if_small
 from tessera.operators.windows import running_sum_mean
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
@@ -188,18 +188,11 @@ def employees_without_category(spark: SparkSession, base: str) -> DataFrame:
     return e.join(cat, e["category"] == cat["cag"], "left_anti").select(*EMP)
 
 
-# a cartesian product is only run against a side proven to be this small
-CROSS_MAX_ROWS = 10_000
-
-
 def employees_category_cross(spark: SparkSession, base: str) -> DataFrame:
-    """Every (record, category) pair.  The output grows as records × categories, so the
-    category side must be a bounded lookup table; a larger one is refused."""
-    cat = _cat(spark, base)
-    if not row_count_at_most(cat, CROSS_MAX_ROWS):
-        raise ValueError("category table too large for a cartesian product")
+    """Every (record, category) pair.  A category table of proven small size is broadcast;
+    a larger one meets the records partition by partition."""
     e = _emp(spark, base)
-    return e.crossJoin(F.broadcast(cat)).select(
+    return e.crossJoin(broadcast_if_small(_cat(spark, base))).select(
         "name", "salary", "count", "category", "category_name", "cag")
 
 
