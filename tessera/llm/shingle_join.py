@@ -81,8 +81,10 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least, apart, np.where(apart, apart + 1 + (apart + 1) // 3 + 2, 1)
 
 
-def segment_keys(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which similar sets meet, and for each the number of its set.
+def segment_keys(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which similar sets meet, for each the number of its set, and its scheme.
+
+    A scheme is a size class times 2**32 plus how many of a set's keys there any similar set shares at least.
 
     A set has keys for its own size class and for those above that hold sets similar to it.  If any of two
     similar sets has more segments in use than the two can differ in, they share one.  The few sets
@@ -92,7 +94,7 @@ def segment_keys(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
     size = np.diff(bounds)
     first = np.searchsorted(least, size, "right") - 1
     last = np.searchsorted(least, size * 100 // percent, "right") - 1
-    keys, of = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    keys, of, schemes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     own, spread = owners(bounds), mix(found ^ np.uint64(0x5BD1E995))
     for step in range(int((last - first).max(initial=-1)) + 1):
         kind = first + step
@@ -107,11 +109,15 @@ def segment_keys(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
         keys.append(mix(sums ^ mix(segment[start] * np.uint64(1 << 20) + c[start].astype(np.uint64))))
         of.append(who[start])
         in_use = np.bincount(who[start], minlength=len(size))
-        few = use & (in_use <= apart[np.clip(kind, 0, len(apart) - 1)])
+        differ = apart[np.clip(kind, 0, len(apart) - 1)]
+        few = use & (in_use <= differ)
+        scheme = (kind << 32) + np.maximum(in_use - differ, 1)
+        schemes.append(scheme[who[start]])
         at = few[who]
         keys.append(mix(value[at] ^ mix(c[at].astype(np.uint64) + np.uint64(1 << 50))))
         of.append(who[at])
-    return np.concatenate(keys), np.concatenate(of)
+        schemes.append(scheme[who[at]])
+    return np.concatenate(keys), np.concatenate(of), np.concatenate(schemes)
 
 
 def set_columns(n: int):
@@ -133,6 +139,16 @@ def _links(sizes: np.ndarray, lists: list[np.ndarray], percent: int) -> list[tup
     """
     count = len(lists)
     shingle, holder = np.concatenate(lists), np.repeat(np.arange(count), sizes)
+    alive = np.ones(count, bool)
+    while True:  # a set needs so many shingles that others hold too; without it, others may have too few
+        held = np.bincount(shingle[alive[holder]], minlength=shingle.max(initial=-1) + 1)
+        still = alive & (100 * np.bincount(holder, held[shingle] > 1, count) >= percent * sizes)
+        if (still == alive).all():
+            break
+        alive = still
+    if not alive.all():
+        left = np.flatnonzero(alive)
+        return [(int(left[i]), int(left[j])) for i, j in _links(sizes[left], [lists[k] for k in left], percent)] if len(left) > 1 else []
     order = np.argsort(shingle, kind="stable")  # index lists, one behind the other, each in the order of sets
     holder = holder[order]
     starts = np.searchsorted(shingle[order], np.arange(shingle.max(initial=-1) + 2))
@@ -181,14 +197,22 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
                 first[np.unique(own, return_index=True)[1]] = True
                 first &= ~np.isin(own, seen)  # of copies in a batch, one is enough
                 seen = np.concatenate([seen, own[first]])
-                keys, of = segment_keys(found, bounds, percent)
+                keys, of, schemes = segment_keys(found, bounds, percent)
                 use = first[of]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[use].view(np.int64)), pa.array(own[of[use]])], ["key", "set"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[use].view(np.int64)), pa.array(own[of[use]]), pa.array(schemes[use])], ["key", "set", "scheme"])
 
-    keys = docs.select("text").mapInArrow(keyed, "key long, set long")
+    keys = docs.select("text").mapInArrow(keyed, "key long, set long, scheme long")
     together = Window.partitionBy("key")
     lists = keys.withColumn("least", F.min("set").over(together)).withColumn("most", F.max("set").over(together))
-    lists = stored(lists.where("least < most").select(F.col("least").alias("list"), "set").distinct(), "shingle-lists")
+    shared = stored(lists.where("least < most").select(F.col("least").alias("list"), "set", "scheme"), "shingle-keys")
+    # a passage that many texts hold makes them share a key or two; similar sets share many
+    enough = shared.groupBy(F.col("set").alias("of"), F.col("scheme").alias("under")).count().where(F.col("count") >= F.col("under").bitwiseAND((1 << 32) - 1))
+    lists = stored(shared.join(broadcast_if_small(enough), (F.col("set") == F.col("of")) & (F.col("scheme") == F.col("under")))
+                   .select("list", "set").distinct(), "shingle-lists")
+    # one cluster has many lists; each moves as a whole to the smallest list that its first set is in
+    first = lists.groupBy(F.col("set").alias("of")).agg(F.min("list").alias("to"))
+    lists = stored(lists.join(broadcast_if_small(first), F.col("list") == F.col("of"), "left")
+                   .select(F.least("list", "to").alias("list"), "set").distinct(), "shingle-lists")
 
     # texts of the sets in lists; one document stands for each set
     chosen = described.join(broadcast_if_small(lists.select(F.col("set").alias("listed")).distinct()), F.col("set") == F.col("listed"))
