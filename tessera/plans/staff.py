@@ -457,10 +457,13 @@ def partition_spread(spark: SparkSession, base: str, partitions: int = 8, key: s
     """How hash partitioning on ``key`` spreads the staff records: per partition, its rows,
     distinct keys and share of all rows.  A partition far above ``1 / partitions`` shows a
     hot key that a join or aggregation on that key will put on one task.
+
+    Records are counted per key and the partition follows from the key's hash, so no record
+    is moved there.
     """
-    spread = (_emp(spark, base).repartition(partitions, key)
-              .groupBy(F.spark_partition_id().alias("partition"))
-              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")))
+    per_key = _emp(spark, base).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    spread = (per_key.groupBy(F.pmod(F.hash(key), F.lit(partitions)).cast("int").alias("partition"))
+              .agg(F.sum("n").alias("rows"), F.count(key).alias("keys")))
     # the spread table has one row per partition, so a whole-table window over it is tiny
     total = F.sum("rows").over(Window.partitionBy())
     return spread.select("partition", "rows", "keys", (F.col("rows") / total).alias("share"))

@@ -20,7 +20,7 @@ from tessera.session import new_output_dir
 from tessera.sources.cell_store import read_cells, write_cells
 from tessera.sources.files import (read_avro, read_tab_text, write_avro, write_tab_text,
                                    write_text_by_key)
-from tessera.sources.tables import read_columns, read_table
+from tessera.sources.tables import SCHEMAS, read_columns, read_table
 
 # record schema of the Avro output: named record, every field required
 WEATHER_RECORD_AVRO = (
@@ -60,13 +60,19 @@ def ingest_weather(lines: DataFrame, out: str, layout: W.Layout = W.STANDARD,
     W.ingest_outcomes(lines, layout).write.mode(mode).partitionBy("outcome").parquet(out)
 
 
+def _read_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """Both tables, with a declared schema: without any line there is no file to infer one from."""
+    schema = W.ingest_outcomes(spark.createDataFrame([], SCHEMAS["weather_lines"])).schema
+    return spark.read.schema(schema).parquet(out)
+
+
 def read_readings(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(out).where(F.col("outcome") == "reading")
+    return (_read_outcomes(spark, out).where(F.col("outcome") == "reading")
             .select(*W.READING_COLUMNS))
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(out).where(F.col("outcome") == "reject")
+    return (_read_outcomes(spark, out).where(F.col("outcome") == "reject")
             .select("line_id", "line", "reason"))
 
 
@@ -106,7 +112,8 @@ def readings_by_year_folders(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "readings_by_year_folders")
     write_text_by_key(valid.withColumn("year_dir", F.col("year")), out, "year_dir",
                       "year", "temperature")
-    back = spark.read.text(out)
+    # declared, since without a valid reading there is no folder to infer the key column from
+    back = spark.read.schema("year int, temperature int, year_dir int").csv(out, sep="\t")
     return (back.groupBy(F.col("year_dir").cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("readings")))
 
