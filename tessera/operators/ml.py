@@ -1,20 +1,21 @@
 """Classification with formula features: pipelines, evaluation, tuning and persistence.
 
-Everything is ``pyspark.ml``: the formula stage, logistic regression, the evaluator and
-the train/validation split are fitted inside the pipeline, after the data is split, so
-no statistic of the test rows leaks into fitting.
+Formula stage, logistic regression and evaluator are those of ``pyspark.ml``.  Each is fitted
+after the data is split, so no statistic of held-out rows leaks into fitting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import RFormula, StringIndexer
+from pyspark.ml.feature import RFormula, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +58,29 @@ def split(df: DataFrame, train: float = 0.7, seed: int = 42) -> tuple[DataFrame,
     return a, b
 
 
-def classifier_pipeline(formula: str = FORMULA) -> Pipeline:
-    # unseen colours in scored rows get their own (all-zero in training) slot
-    return Pipeline(stages=[label_stage(), formula_stage(on_indexed_label(formula), "keep"),
-                            LogisticRegression()])
+def fit_features(train: DataFrame, formula: str = FORMULA) -> PipelineModel:
+    """Label index and formula features learned from ``train``; adds ``label`` and ``features``.
+
+    Rows scored later may hold colours that training never saw.  The formula stage keeps them by
+    giving the colour and its interactions one slot more each; those slots are cut off again, so
+    the vector is the one :func:`formula_stage` gives and an unseen colour is all zeros in it.
+    """
+    label = label_stage().fit(train)
+    stage = formula_stage(on_indexed_label(formula), "keep").setFeaturesCol("all_slots")
+    indexed = label.transform(train)
+    wide = stage.fit(indexed)
+    described = wide.transform(indexed).schema["all_slots"].metadata["ml_attr"]["attrs"]
+    names = [a["name"] for a in sorted((a for kind in described.values() for a in kind), key=lambda a: a["idx"])]
+    seen = [i for i, name in enumerate(names) if "__unknown" not in name]
+    rarest = max(i for i in seen if names[i].startswith("color_") and ":" not in names[i])
+    slots = VectorSlicer(inputCol="all_slots", outputCol="features", indices=[i for i in seen if i != rarest])
+    return PipelineModel([label, wide, slots])
+
+
+def fit_classifier(train: DataFrame, formula: str = FORMULA, **settings: float) -> PipelineModel:
+    """Formula features, then a logistic regression with ``settings``."""
+    features = fit_features(train, formula)
+    return PipelineModel([*features.stages, LogisticRegression(**settings).fit(features.transform(train))])
 
 
 def with_probability(scored: DataFrame) -> DataFrame:
@@ -76,43 +96,33 @@ def auc(scored: DataFrame, score_col: str = "rawPrediction") -> float:
 
 def tune(train: DataFrame, ratio: float = 0.75, seed: int = 42,
          formulas: Sequence[str] = TUNE_FORMULAS, elastic_net: Sequence[float] = TUNE_ELASTIC_NET,
-         reg_param: Sequence[float] = TUNE_REG_PARAM, parallelism: int | None = None) -> TrainValidationSplitModel:
-    """Best candidate by validation AUC, refitted on all of ``train``.
+         reg_param: Sequence[float] = TUNE_REG_PARAM) -> tuple[PipelineModel, list[tuple[str, float, float, float, bool]]]:
+    """The best candidate by validation AUC, refitted on all of ``train``, and every candidate's
+    (formula, elastic_net, reg_param, validation_auc, chosen); the first best is chosen.
 
-    The training split is cached for the duration of the search (every candidate reads
-    it), and candidates are fitted concurrently, all of them at once by default.
+    Features are fitted once per formula on the fitting part; the regressions on them are
+    fitted concurrently.
     """
-    rf = formula_stage(on_indexed_label(formulas[0]), handle_invalid="keep")
-    lr = LogisticRegression()
-    grid = (ParamGridBuilder()
-            .addGrid(rf.formula, [on_indexed_label(f) for f in formulas])
-            .addGrid(lr.elasticNetParam, list(elastic_net))
-            .addGrid(lr.regParam, list(reg_param))
-            .build())
-    tvs = TrainValidationSplit(
-        estimator=Pipeline(stages=[label_stage(), rf, lr]), estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
-        trainRatio=ratio, seed=seed, parallelism=parallelism or len(grid))
-    cached = train.persist()
-    try:
-        return tvs.fit(cached)
-    finally:
-        cached.unpersist()
-
-
-def candidates(model: TrainValidationSplitModel,
-               formulas: Sequence[str] = TUNE_FORMULAS) -> list[tuple[str, float, float, float, bool]]:
-    """(formula, elastic_net, reg_param, validation_auc, chosen) per grid point, in grid
-    order; the first best is chosen."""
-    shown = {on_indexed_label(f): f for f in formulas}
-    rows = []
-    metrics = list(model.validationMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    for i, (pm, m) in enumerate(zip(model.getEstimatorParamMaps(), metrics)):
-        vals = {p.name: v for p, v in pm.items()}
-        rows.append((shown.get(vals["formula"], vals["formula"]), float(vals["elasticNetParam"]), float(vals["regParam"]),
-                     float(m), i == best))
-    return rows
+    settings = list(product(elastic_net, reg_param))
+    fitting, validation = split(train, ratio, seed)
+    areas: list[float] = []
+    for formula in formulas:
+        features = fit_features(fitting, formula)
+        ready, check = (features.transform(part).select("label", "features").persist() for part in (fitting, validation))
+
+        def area(setting: tuple[float, float]) -> float:
+            model = LogisticRegression(elasticNetParam=setting[0], regParam=setting[1]).fit(ready)
+            return auc(model.transform(check))
+
+        with ThreadPool(len(settings)) as pool:
+            areas += pool.map(inheritable_thread_target(train.sparkSession)(area), settings)
+        ready.unpersist()
+        check.unpersist()
+    tried = list(product(formulas, settings))
+    best = areas.index(max(areas))
+    formula, (mixing, strength) = tried[best]
+    model = fit_classifier(train, formula, elasticNetParam=mixing, regParam=strength)
+    return model, [(f, *s, a, i == best) for i, ((f, s), a) in enumerate(zip(tried, areas))]
 
 
 def save(model, path: str) -> None:
@@ -120,10 +130,6 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_tuned(path: str) -> TrainValidationSplitModel:
-    return TrainValidationSplitModel.load(path)
-
-
 def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 

@@ -19,7 +19,7 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
     return M.complete_rows(read_table(spark, base, "ml_records"))
 
 
-def model_path(spark: SparkSession, base: str, name: str = "tuned_classifier") -> str:
+def model_path(spark: SparkSession, base: str, name: str = "tuned_pipeline") -> str:
     """Stable location, under the shared folder, of the model tuned on the tables at ``base``."""
     root = checkpoint_dir(spark)
     if root.startswith("file:"):
@@ -36,7 +36,7 @@ def formula_features(spark: SparkSession, base: str) -> DataFrame:
 
 def _fit_train(spark: SparkSession, base: str):
     train, test = M.split(_records(spark, base))
-    model = M.classifier_pipeline().fit(train)
+    model = M.fit_classifier(train)
     return model, train, test
 
 
@@ -58,20 +58,18 @@ def evaluate_classifier_auc(spark: SparkSession, base: str) -> DataFrame:
 def tune_and_save(spark: SparkSession, base: str, path: str | None = None):
     """Tune on the training split, save the tuned model (overwriting) and report."""
     train, test = M.split(_records(spark, base))
-    model = M.tune(train)
-    path = path or model_path(spark, base)
-    M.save(model, path)
-    test_auc = M.auc(model.transform(test))
-    return model, path, test_auc
+    model, candidates = M.tune(train)
+    M.save(model, path or model_path(spark, base))
+    return candidates, M.auc(model.transform(test))
 
 
 def tune_classifier(spark: SparkSession, base: str) -> DataFrame:
-    model, path, test_auc = tune_and_save(spark, base)
+    candidates, test_auc = tune_and_save(spark, base)
     out = new_output_dir(spark, "tune_classifier")
     spark.createDataFrame([("test_auc", test_auc), ], "metric STRING, value DOUBLE") \
         .coalesce(1).write.json(out)
     return spark.createDataFrame(
-        M.candidates(model),
+        candidates,
         "formula STRING, elastic_net DOUBLE, reg_param DOUBLE, validation_auc DOUBLE, chosen BOOLEAN")
 
 
@@ -82,8 +80,8 @@ def score_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
     """
     path = model_path(spark, base)
     try:
-        model = M.load_tuned(path)
+        model = M.load_pipeline(path)
     except (Py4JJavaError, AnalysisException):
         tune_and_save(spark, base, path)
-        model = M.load_tuned(path)
+        model = M.load_pipeline(path)
     return M.prediction_columns(model.transform(_records(spark, base)))

@@ -105,6 +105,17 @@ def test_formula_vector_width(spark, base):
     assert {r.features.size for r in f.select("features").distinct().collect()} == {3 * colours + 1}
 
 
+def test_classifier_learns_from_the_formula_features(spark, base):
+    records = M.complete_rows(read_table(spark, base, "ml_records"))
+    plain = M.formula_stage().fit(records).transform(records).select("color", "value1", "value2", "features")
+    fitted = M.fit_features(records)
+    assert fitted.transform(records).select("color", "value1", "value2", "features").exceptAll(plain).isEmpty()
+    # a colour made up for the test, which no record has
+    unseen = records.limit(1).withColumn("color", F.lit("no such colour"))
+    row = fitted.transform(unseen).first()
+    assert sorted(row.features.toArray()) == sorted([row.value1, row.value2] + [0.0] * (row.features.size - 2))
+
+
 def test_classifier_scores(spark, base):
     out = ml.train_logistic_formula(spark, base)
     assert out.where("(prediction = 1.0) <> (probability > 0.5)").count() == 0
@@ -123,11 +134,11 @@ def test_tuning_and_persistence(spark, base, tmp_path):
     best = max(r.validation_auc for r in grid)
     assert next(r for r in grid if r.chosen).validation_auc == best
     train, test = M.split(M.complete_rows(read_table(spark, base, "ml_records")))
-    model = M.tune(train)
+    model, _ = M.tune(train)
     path = str(tmp_path / "tuned")
     M.save(model, path)
     M.save(model, path)
-    back = M.load_tuned(path)
+    back = M.load_pipeline(path)
     a = M.prediction_columns(model.transform(test)).collect()
     b = M.prediction_columns(back.transform(test)).collect()
     assert all(x.prediction == y.prediction and abs(x.probability - y.probability) < 1e-12 for x, y in zip(a, b))
