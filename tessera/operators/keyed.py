@@ -7,15 +7,13 @@ position columns, never on arrival order, so results do not depend on partitioni
 
 from __future__ import annotations
 
-import math
+import uuid
 from statistics import NormalDist
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import chars, initial_key, words
-from tessera.session import ship_package
 
 
 def word_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -64,26 +62,22 @@ def sampled_counts(df: DataFrame, col: str, fraction: float, confidence: float,
                          ((b + root) / 2 / fraction).alias("high"))
 
 
-def _partition_rows(batches):
-    """One row per partition: the number of rows in its Arrow batches."""
-    n = 0
-    for batch in batches:
-        n += batch.num_rows
-    yield pa.RecordBatch.from_pydict({"n": [n]}, schema=pa.schema([("n", pa.int64())]))
-
-
 def count_within(df: DataFrame, timeout_ms: int, confidence: float) -> tuple[float, float, float, bool]:
-    """Row count as an estimate with bounds, asked for within ``timeout_ms``.
+    """Row count as (estimate, low, high, complete), returned after ``timeout_ms`` at the latest.
 
-    Each partition reports its row count from the lengths of its Arrow batches (no row
-    reaches Python one by one); the per-partition counts are summed with the
-    approximate-sum action, which reports the bounds of what it has seen.  ``complete``
-    is true when the bounds have closed on the exact total.
+    Partitions counted by then give the estimate and its bounds, and the rest of the job is
+    cancelled.  With none counted yet, the bounds are zero and infinity.  ``complete`` is true
+    when every partition was counted; all three numbers are the exact count then.
     """
-    ship_package(df.sparkSession)
-    per_part = df.select(F.lit(True).alias("x")).mapInArrow(_partition_rows, "n BIGINT")
-    r = per_part.rdd.map(lambda row: float(row.n)).sumApprox(timeout_ms, confidence)
-    low, high = float(r.low), float(r.high)
-    est = float(r)
-    complete = math.isclose(low, high) and math.isclose(low, est)
-    return est, min(low, est), max(high, est), complete
+    context = df.sparkSession.sparkContext
+    tag = f"count-{uuid.uuid4().hex}"
+    context.addJobTag(tag)
+    try:
+        result = df.select()._jdf.javaRDD().countApprox(timeout_ms, confidence)
+        complete = result.isInitialValueFinal()
+        seen = result.initialValue()
+        if not complete:
+            context.cancelJobsWithTag(tag)
+    finally:
+        context.removeJobTag(tag)
+    return seen.mean(), seen.low(), seen.high(), complete

@@ -44,8 +44,9 @@ def stream_counter_updates(spark: SparkSession, base: str) -> DataFrame:
 def stream_apply_changes(spark: SparkSession, base: str) -> DataFrame:
     root, ckpt = _run_dirs(spark, "stream_apply_changes")
     changes = S.file_stream(spark, base, CHANGES, "changes.parquet")
-    S.run_until_caught_up(S.start_apply_changes(changes, root, table_path(base, "cells"), ckpt))
-    return S.read_latest_snapshot(spark, root)
+    cells = table_path(base, "cells")
+    S.run_until_caught_up(S.start_apply_changes(changes, root, cells, ckpt))
+    return S.read_latest_snapshot(spark, root, cells)
 
 
 # ------------------------------------------------------------------ expected results in SQL

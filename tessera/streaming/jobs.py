@@ -10,6 +10,7 @@ rewrites only its own batch folder, so the output is exactly once.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import changes as CH
 from tessera.operators import weather as W
-from tessera.operators.cells import CELL_COLUMNS, COORD, newest
+from tessera.operators.cells import CELL_COLUMNS, COORD, newest, newest_versions
 from tessera.functions.codecs import decode_long
 from tessera.sources.tables import CELLS
 
@@ -58,6 +59,11 @@ def _batch_writer(out: str, write: Callable[[DataFrame, str], None]):
     return run
 
 
+def _create_output(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """An empty first part of an output table, so that it can be read before any input has come."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -74,6 +80,8 @@ def start_weather_ingest(lines: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, path: str) -> None:
         batch.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
+    stored = T.StructType([f for f in outcomes.schema.fields if f.name != "outcome"])
+    _create_output(lines.sparkSession, f"{out}/batch_id=-1/outcome=reading", stored)
     return (outcomes.writeStream.foreachBatch(_batch_writer(out, write))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -95,6 +103,7 @@ def start_max_by_year(lines: DataFrame, out: str, checkpoint: str) -> StreamingQ
     def write(batch: DataFrame, path: str) -> None:
         batch.write.mode("overwrite").parquet(path)
 
+    _create_output(lines.sparkSession, f"{out}/batch_id=-1", maxima.schema)
     return (maxima.writeStream.outputMode("update").foreachBatch(_batch_writer(out, write))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -127,6 +136,8 @@ def start_counter_updates(changes: DataFrame, cells: DataFrame, out: str, checkp
          .select(*COORD, (F.coalesce(decode_long("_start"), F.lit(0).cast("bigint")) + F.col("total")).alias("value"))
          .write.mode("overwrite").parquet(path))
 
+    counters = T.StructType([f for f in CELLS.fields if f.name in COORD] + [T.StructField("value", T.LongType())])
+    _create_output(changes.sparkSession, f"{out}/batch_id=-1", counters)
     return (sums.writeStream.outputMode("update").foreachBatch(_batch_writer(out, write))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -138,38 +149,50 @@ def read_counters(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ change log
 
-def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, checkpoint: str,
-                        max_versions: int = 3) -> StreamingQuery:
-    """Apply each micro-batch of the change log to the latest snapshot.
+def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, checkpoint: str) -> StreamingQuery:
+    """Apply each micro-batch of the change log to the state the previous one left.
+
+    Exact copies are dropped against all records seen so far.  The state keeps every version, and marks
+    the columns that records have touched: a later delete may bring back an older version, so
+    surplus ones go only when the snapshot is read (:func:`read_latest_snapshot`).
 
-    Batch ``n`` reads the snapshot written by the previous batch (or ``initial``), applies
-    its records with :func:`tessera.operators.changes.apply_log` and writes snapshot
-    ``batch_id=n``; its per-record results go beside it.  A batch whose snapshot committed
-    is skipped on replay; otherwise it recomputes from the same predecessor.
+    Batch ``n`` reads the state written by batch ``n - 1`` (or ``initial``) and writes ``batch_id=n``; its
+    per-record results go beside it.  A batch whose state committed is skipped on replay;
+    otherwise it recomputes from the same predecessor.
     """
     spark = changes.sparkSession
 
-    def latest_before(batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.read.schema(CELLS).parquet(initial)
-        return spark.read.schema(CELLS).parquet(f"{snapshot_root}/snapshots/batch_id={batch_id - 1}")
-
     def run(batch: DataFrame, batch_id: int) -> None:
-        done = f"{snapshot_root}/snapshots/batch_id={batch_id}"
+        done = f"{snapshot_root}/state/batch_id={batch_id}"
         if _committed(spark, done):
             return
-        current = latest_before(batch_id)
-        results, snap = CH.apply_log(current, batch, max_versions)
-        # results first: the snapshot's commit marker is what declares the batch done
+        if batch_id == 0:
+            current = spark.read.schema(CELLS).parquet(initial).withColumn("touched", F.lit(False))
+        else:
+            current = spark.read.schema(_STATE).parquet(f"{snapshot_root}/state/batch_id={batch_id - 1}")
+        results, carried, state = CH.replay_log(current, batch)
+        # results first: the state's commit marker is what declares the batch done
         results.write.mode("overwrite").parquet(f"{snapshot_root}/results/batch_id={batch_id}")
-        snap.select(*CELL_COLUMNS).write.mode("overwrite").parquet(done)
+        carried.unionByName(state.withColumn("touched", F.lit(True))).write.mode("overwrite").parquet(done)
 
-    return (changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (changes.dropDuplicates().writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_latest_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    snaps = spark.read.schema(T.StructType(list(CELLS.fields) + [T.StructField("batch_id", T.LongType())])) \
-        .parquet(f"{snapshot_root}/snapshots")
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).select(*CELL_COLUMNS)
+# cells with a mark on those of columns that a change record has named or read
+_STATE = T.StructType([*CELLS.fields, T.StructField("touched", T.BooleanType())])
+
+
+def read_latest_snapshot(spark: SparkSession, snapshot_root: str, initial: str, max_versions: int = 3) -> DataFrame:
+    """The snapshot after the last micro-batch, or ``initial`` before the first.
+
+    As in the batch job, touched columns keep their newest ``max_versions``.
+    """
+    try:
+        written = spark.read.schema(_STATE).parquet(f"{snapshot_root}/state").inputFiles()
+    except AnalysisException:
+        return spark.read.schema(CELLS).parquet(initial)
+    last = max(int(re.search(r"batch_id=(\d+)", name)[1]) for name in written)
+    state = spark.read.schema(_STATE).parquet(f"{snapshot_root}/state/batch_id={last}")
+    touched = newest_versions(state.where("touched").select(*CELL_COLUMNS), max_versions)
+    return state.where("NOT touched").select(*CELL_COLUMNS).unionByName(touched)

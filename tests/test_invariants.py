@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,21 @@ def test_written_outputs_read_back(spark, base):
     lines = read_table(spark, base, "weather_lines").count()
     rejects = weather.W.parse_lines(read_table(spark, base, "weather_lines")).where("reason IS NOT NULL").count()
     assert ingest.count() + rejects == lines
+
+
+def test_count_stops_at_its_budget(spark):
+    from tessera.operators.keyed import count_within
+
+    def slowly(batches):
+        for batch in batches:
+            time.sleep(3 if batch["id"][0].as_py() >= 6000 else 0)
+            yield batch
+
+    rows = spark.range(0, 10_000, 1, 20)
+    slow = rows.mapInArrow(slowly, "id long")
+    count_within(rows, 60_000, 0.95)
+    began = time.monotonic()
+    estimate, low, high, complete = count_within(slow, 1500, 0.95)
+    assert time.monotonic() - began < 3 and not complete
+    assert low <= estimate <= high and low <= 10_000 <= high
+    assert count_within(rows, 60_000, 0.95) == (10_000, 10_000, 10_000, True)

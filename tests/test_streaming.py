@@ -82,3 +82,45 @@ def test_streamed_changes_equal_batch_snapshot(spark):
     cols = ["row_key", "family", "qualifier", "ts", "value"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_changes_over_several_batches_equal_batch_snapshot(spark, tmp_path):
+    """A log in three files, the last after a restart: a repeated increment counts once, and deleting the newest
+    of more than three versions brings back the oldest of them."""
+    from datetime import datetime
+
+    from tessera.operators import changes as CH
+    from tessera.sources.tables import CELLS
+
+    def put(seq, ts):
+        return (seq, "put", b"r", "info", b"a", ts, b"v%d" % ts, None, None, None, None, datetime(2024, 1, 1))
+
+    # records made up for the test
+    add = (10, "increment", b"r", "stats", b"n", None, None, 10, None, None, None, datetime(2024, 1, 2))
+    files = [[put(1, 4), put(2, 5), add], [add, put(11, 6)],
+             [add, (20, "delete", b"r", "info", b"a", None, None, None, None, None, None, datetime(2024, 1, 3))]]
+    cells = [(b"r", "info", b"a", t, b"v%d" % t) for t in (1, 2, 3)] + [(b"r", "stats", b"n", 1, (5).to_bytes(8, "big"))]
+    cells += [(b"other", "info", b"a", t, b"old") for t in range(5)]
+    initial, landing, root, ckpt = (str(tmp_path / name) for name in ("cells", "landing", "root", "ckpt"))
+    spark.createDataFrame(cells, CELLS).write.parquet(initial)
+    for i, records in enumerate(files):
+        spark.createDataFrame(records, CHANGES).coalesce(1).write.parquet(f"{landing}/{i}")
+        if i:
+            source = spark.readStream.schema(CHANGES).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+            S.run_until_caught_up(S.start_apply_changes(source.parquet(landing), root, initial, ckpt))
+    streamed = S.read_latest_snapshot(spark, root, initial)
+    log = spark.createDataFrame([r for f in files for r in f], CHANGES)
+    _, batch = CH.apply_log(spark.read.schema(CELLS).parquet(initial), log)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*CELLS.names).collect()))
+
+
+def test_streams_without_input_give_empty_results(spark, tmp_path):
+    from tessera.plans import streams
+    from tessera.sources.tables import CELLS
+
+    base = str(tmp_path)
+    for name, schema in (("weather_lines", WEATHER_LINES), ("changes", CHANGES), ("cells", CELLS)):
+        spark.createDataFrame([], schema).write.parquet(f"{base}/{name}.parquet")
+    for job in (streams.stream_weather_ingest, streams.stream_max_temperature_by_year,
+                streams.stream_counter_updates, streams.stream_apply_changes):
+        assert job(spark, base).isEmpty()
