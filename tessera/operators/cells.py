@@ -24,6 +24,7 @@ from tessera.functions.codecs import (decode_bool, decode_float, decode_int, dec
                                       lit_bytes, prefix_successor)
 from tessera.functions.text import lower_simple
 from tessera.operators.sizing import broadcast_if_small
+from tessera.operators.windows import running_sum_mean
 
 COORD = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -333,6 +334,40 @@ def cells_to_rows(cells_newest: DataFrame, mapping: dict[str, tuple[str, bytes,
     )
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Coordinates whose newest value differs between two snapshots: ``kind`` (added, removed or changed)
+    with the old and the new value.  Only the newest version of each side is compared."""
+    old, new = (newest(side).select(*COORD, F.struct("value").alias(name)) for side, name in ((before, "old"), (after, "new")))
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (old.join(new, COORD, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*COORD, kind.alias("kind"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value")))
+
+
+def key_ranges(cells: DataFrame, most: int = 16) -> list[tuple[int, bytes | None, bytes | None, int, int]]:
+    """Cut a table into at most ``most`` (an even number) ranges of whole rows: (range, start_key, stop_key, rows, bytes).
+
+    No range of several rows has more than twice an even share of the bytes.  Running sums over the row keys
+    put the rows into small pieces, at most 128 for each range, and a row larger than a piece into one of its own;
+    neighbouring pieces are then joined while they fit.
+    """
+    size = F.lit(8) + sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in ("row_key", "family", "qualifier", "value"))
+    rows = cells.groupBy("row_key").agg(F.sum(size).alias("bytes"))
+    placed = running_sum_mean(rows, [], [F.col("row_key")], "bytes", "end", "mean").checkpoint()
+    total = placed.agg(F.max("end")).first()[0] or 0
+    width = max(total / (64 * most), 1)
+    pieces = placed.groupBy(F.floor((F.col("end") - F.col("bytes")) / width).alias("piece"), (F.col("bytes") >= width).alias("large")).agg(
+        F.min("row_key").alias("start"), F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")).orderBy("piece", "large")
+    ranges: list[list] = []
+    for piece in pieces.collect():
+        if not ranges or (ranges[-1][2] + piece["bytes"]) * most > 2 * total:
+            ranges.append([bytes(piece["start"]), 0, 0])
+        ranges[-1][1] += piece["rows"]
+        ranges[-1][2] += piece["bytes"]
+    ranges = ranges or [[None, 0, 0]]
+    borders = [None, *(r[0] for r in ranges[1:]), None]
+    return [(i + 1, borders[i], borders[i + 1], n, held) for i, (_, n, held) in enumerate(ranges)]
+
+
 def row_profile(cells: DataFrame) -> DataFrame:
     """Per row: distinct columns, versions, distinct families, stored bytes, newest ts."""
     per_coord = cells.groupBy(*COORD).agg(

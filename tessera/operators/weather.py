@@ -44,6 +44,8 @@ class Layout:
 
 
 STANDARD = Layout()
+# the second network writes the station first
+STATION_FIRST = Layout(name="station_first", station=(0, 6), year=(6, 10), temperature=(10, 14), quality=(14, 16))
 
 
 def _field(line: Column, span: tuple[int, int]) -> Column:
@@ -289,3 +291,13 @@ def ingest_layouts(sources: list[tuple[DataFrame, Layout]]) -> DataFrame:
 def valid_or_missing(parsed: DataFrame) -> DataFrame:
     """Every parsed line (rejects left out)."""
     return parsed.where(F.col("reason").isNull())
+
+
+def station_trend(readings: DataFrame) -> DataFrame:
+    """Per station, the mean of its yearly mean temperatures and their trend: the slope of the
+    least-squares line through them, null for a single year."""
+    yearly = readings.groupBy("station", "year").agg(F.avg("temperature").alias("mean"), F.count(F.lit(1)).alias("n"))
+    return yearly.groupBy("station").agg(
+        F.sum("n").alias("readings"), F.count(F.lit(1)).alias("years"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.avg("mean").alias("mean_temperature"), F.regr_slope("mean", "year").alias("trend"))

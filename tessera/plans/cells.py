@@ -190,6 +190,12 @@ def texts_to_cells(spark: SparkSession, base: str, ts: int = 1) -> DataFrame:
     return read_cells(spark, out)
 
 
+def plan_key_ranges(spark: SparkSession, base: str, most: int = 16) -> DataFrame:
+    """Row-key ranges of similar size, to spread a bulk load over."""
+    return spark.createDataFrame(C.key_ranges(_cells(spark, base), most),
+                                 "range INT, start_key BINARY, stop_key BINARY, rows BIGINT, bytes BIGINT")
+
+
 def touched_row_keys(spark: SparkSession, base: str) -> DataFrame:
     changes = read_table(spark, base, "changes").select(F.lit("changes").alias("origin"), "row_key")
     lookups = read_table(spark, base, "lookups").select(F.lit("lookups").alias("origin"), "row_key")

@@ -162,6 +162,15 @@ def count_lines_to_cell(spark: SparkSession, base: str, ts: int = 1) -> DataFram
     return read_cells(spark, out)
 
 
+def station_temperature_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Temperature trend of every station over both networks; a line delivered twice counts once."""
+    networks = (("weather_lines", W.STANDARD), ("station_lines", W.STATION_FIRST))
+    parsed = [W.valid_readings(W.parse_lines(
+        read_table(spark, base, table).dropDuplicates(["source_file", "byte_offset", "line"]), layout))
+        .where("station IS NOT NULL").select("station", "year", "temperature") for table, layout in networks]
+    return W.station_trend(parsed[0].unionByName(parsed[1]))
+
+
 # ------------------------------------------------------------------ expected results in SQL
 
 _PARSED_SQL = r"""
@@ -268,3 +277,23 @@ SELECT '1'::BLOB AS row_key, 'mycf' AS family, 'count'::BLOB AS qualifier, 1::BI
        unhex(lpad(printf('%X', count(*)), 8, '0')) AS value
 FROM weather_lines HAVING count(*) > 0
 """
+
+
+def _counted_sql(table: str, year: int, temperature: int, quality: int, station: int, least: int) -> str:
+    """Counted readings of one table, given where its fields start and how long a line is at least."""
+    return f"""
+SELECT substring(line, {station}, 6) AS station, substring(line, {year}, 4)::INTEGER AS year,
+  substring(line, {temperature}, 4)::INTEGER AS temperature
+FROM (SELECT DISTINCT source_file, byte_offset, line FROM {table})
+WHERE length(line) >= {least} AND regexp_full_match(substring(line, {station}, 6), '[0-9]{{6}}')
+  AND regexp_full_match(substring(line, {year}, 4), '[0-9]{{4}}')
+  AND regexp_full_match(substring(line, {temperature}, 4), '[+-][0-9]{{3}}|[0-9]{{4}}') AND substring(line, {temperature}, 4) <> '9999'
+  AND substring(line, {quality}, 2) IN ('00', '01', '04', '05', '09')"""
+
+
+STATION_TEMPERATURE_TREND_SQL = (
+    "WITH r AS (" + _counted_sql("weather_lines", 1, 5, 9, 11, 10) + "\nUNION ALL" + _counted_sql("station_lines", 7, 11, 15, 1, 16) + """),
+y AS (SELECT station, year, avg(temperature) AS m, count(*) AS n FROM r GROUP BY ALL)
+SELECT station, sum(n)::BIGINT AS readings, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+  avg(m) AS mean_temperature, CASE WHEN count(*) > 1 THEN regr_slope(m, year) END AS trend
+FROM y GROUP BY station""")

@@ -93,6 +93,7 @@ TEXTS = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "weather_lines": WEATHER_LINES,
+    "station_lines": WEATHER_LINES,
     "cells": CELLS,
     "changes": CHANGES,
     "lookups": LOOKUPS,

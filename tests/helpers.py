@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["weather_lines", "cells", "changes", "lookups", "protected_keys", "employees",
-          "categories", "ml_records", "texts"]
+          "categories", "ml_records", "texts", "station_lines"]
 
 
 def data_dir(scale: str) -> str:
