@@ -1,15 +1,17 @@
 """Text column functions: white space, words, code points and simple case mapping.
 
 All are Column expressions evaluated in the JVM.  Case mapping is Unicode *simple*
-mapping (one code point to one code point, locale-free), the per-character mapping of
-``java.lang.Character``.  Spark's ``upper``/``lower`` apply the full mapping (``ß`` →
-``SS``, final sigma), so they are used only where they provably agree: strings whose
-length the full mapping does not change (and, for lower case, that hold no capital
-sigma).  Other strings are mapped character by character.
+mapping: one character to one character, free of locale and context.  Spark's ``upper``
+and ``lower`` apply the full mapping (``ß`` becomes ``SS``), so the simple one is built once
+as a table of characters and applied with ``translate``.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,11 +23,6 @@ WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 # one code point, line terminators included
 CODE_POINT = "(?s)."
 
-# Greek capital sigma: the one letter whose full lower-case mapping depends on context
-CAPITAL_SIGMA = "Σ"
-
-_CHAR = "java.lang.Character"
-
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -47,39 +44,39 @@ def is_blank(col: str | Column) -> Column:
     return c.isNull() | (F.regexp_replace(c, WHITESPACE_RUN, "") == "")
 
 
-def code_point(ch: Column) -> Column:
-    """Code point of a one-character string."""
-    return F.conv(F.hex(F.encode(ch, "UTF-32")), 16, 10).cast("int")
+def _upper(ch: str) -> str:
+    # where the full upper case has several letters, the title case may still have one
+    return next((m for m in (ch.upper(), ch.title()) if len(m) == 1), ch)
 
 
-def from_code_point(cp: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
+def _lower(ch: str) -> str:
+    # the one longer result is that of a capital dotted I: a small i and a combining dot
+    return ch.lower()[0]
 
 
-def _char_call(method: str, cp: Column) -> Column:
-    # a null code point never reaches the primitive int parameter
-    return F.when(cp.isNotNull(), F.reflect(F.lit(_CHAR), F.lit(method), cp))
+def _title(ch: str) -> str:
+    return ch.title() if len(ch.title()) == 1 else ch
 
 
-def _map_char(method: str, ch: Column) -> Column:
-    return from_code_point(_char_call(method, code_point(ch)).cast("int"))
+def _swap(ch: str) -> str:
+    if ch.islower():
+        return _upper(ch)
+    return _lower(ch) if ch.isupper() or ch.istitle() else ch
 
 
-def _map_chars(col: Column, fn) -> Column:
-    return F.array_join(F.transform(chars(col), fn), "")
+@lru_cache(maxsize=None)
+def _changed(mapping: Callable[[str], str]) -> tuple[str, str]:
+    """The characters that ``mapping`` changes, and what each becomes."""
+    changed = [(ch, mapping(ch)) for ch in map(chr, range(sys.maxunicode + 1)) if mapping(ch) != ch]
+    return "".join(ch for ch, _ in changed), "".join(to for _, to in changed)
 
 
 def upper_simple(col: str | Column) -> Column:
-    c = _c(col)
-    slow = _map_chars(c, lambda ch: _map_char("toUpperCase", ch))
-    return F.when(F.char_length(F.upper(c)) == F.char_length(c), F.upper(c)).otherwise(slow)
+    return F.translate(_c(col), *_changed(_upper))
 
 
 def lower_simple(col: str | Column) -> Column:
-    c = _c(col)
-    slow = _map_chars(c, lambda ch: _map_char("toLowerCase", ch))
-    same = (F.char_length(F.lower(c)) == F.char_length(c)) & ~F.contains(c, F.lit(CAPITAL_SIGMA))
-    return F.when(same, F.lower(c)).otherwise(slow)
+    return F.translate(_c(col), *_changed(_lower))
 
 
 def first_char(col: str | Column) -> Column:
@@ -92,35 +89,17 @@ def rest_chars(col: str | Column) -> Column:
 
 def capitalize(col: str | Column) -> Column:
     """First character in title case, the rest unchanged."""
-    c = _c(col)
-    head = first_char(c)
-    return F.when(F.length(c) == 0, c).otherwise(F.concat(_map_char("toTitleCase", head), rest_chars(c)))
+    return F.concat(F.translate(first_char(col), *_changed(_title)), rest_chars(col))
 
 
 def uncapitalize(col: str | Column) -> Column:
-    c = _c(col)
-    head = first_char(c)
-    return F.when(F.length(c) == 0, c).otherwise(F.concat(_map_char("toLowerCase", head), rest_chars(c)))
-
-
-_ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
-_ASCII_UPPER = _ASCII_LOWER.upper()
+    """First character in lower case, the rest unchanged."""
+    return F.concat(lower_simple(first_char(col)), rest_chars(col))
 
 
 def swap_case(col: str | Column) -> Column:
     """Upper- and title-case characters to lower case, lower-case ones to upper case."""
-    c = _c(col)
-    ascii_only = F.translate(c, _ASCII_LOWER + _ASCII_UPPER, _ASCII_UPPER + _ASCII_LOWER)
-
-    def swap(ch: Column) -> Column:
-        cp = code_point(ch)
-        upper_like = (_char_call("isUpperCase", cp) == "true") | (_char_call("isTitleCase", cp) == "true")
-        lower_like = _char_call("isLowerCase", cp) == "true"
-        return (F.when(upper_like, from_code_point(_char_call("toLowerCase", cp).cast("int")))
-                .when(lower_like, from_code_point(_char_call("toUpperCase", cp).cast("int")))
-                .otherwise(ch))
-
-    return F.when(~c.rlike(r"[^\x00-\x7F]"), ascii_only).otherwise(_map_chars(c, swap))
+    return F.translate(_c(col), *_changed(_swap))
 
 
 def initial_key(col: str | Column) -> Column:

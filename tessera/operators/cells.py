@@ -24,7 +24,7 @@ from tessera.functions.codecs import (decode_bool, decode_float, decode_int, dec
                                       lit_bytes, prefix_successor)
 from tessera.functions.text import lower_simple
 from tessera.operators.sizing import broadcast_if_small
-from tessera.operators.windows import running_sum_mean
+from tessera.operators.windows import gathered, running_sum_mean
 
 COORD = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -405,9 +405,10 @@ def join_values(cells_newest: DataFrame, sep: bytes = b"|") -> DataFrame:
     """Per row key, its newest values in (family, qualifier) order joined by ``sep``, as bytes.
 
     Binary values are carried as raw UTF8String bytes (the cast does not validate), so
-    the join is byte-exact; the result is cast back to binary.
+    the join is byte-exact; the result is cast back to binary.  A very wide row is joined in pieces.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("family", "qualifier", F.col("value").cast("string").alias("v"))))
-    return cells_newest.groupBy("row_key").agg(
-        F.array_join(F.transform(ordered, lambda s: s["v"]), sep.decode("latin-1"))
-        .cast("binary").alias("joined"))
+    def join(values: Column) -> Column:
+        return F.when(F.exists(values, lambda v: v.isNotNull()), F.array_join(values, sep.decode("latin-1")))
+
+    wide = gathered(cells_newest, "row_key", ["family", "qualifier"], F.col("value").cast("string"), join)
+    return wide.select("row_key", F.coalesce("joined", F.lit("")).cast("binary").alias("joined"))

@@ -27,12 +27,6 @@ def char_rows(wrows: DataFrame, id_col: str) -> DataFrame:
     return wrows.select(id_col, "word_pos", F.posexplode(chars("word")).alias("char_pos", "ch"))
 
 
-def ordered_by_key(wrows: DataFrame, id_col: str, *payload: str) -> DataFrame:
-    """Per key, the payload columns of its words sorted by (id, word_pos)."""
-    items = F.array_sort(F.collect_list(F.struct(id_col, "word_pos", *payload)))
-    return wrows.groupBy("key").agg(items.alias("items"))
-
-
 def count_by(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
 

@@ -10,7 +10,7 @@ added on top.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,3 +88,20 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos",
     return (local.join(F.broadcast(offsets), "_chunk")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_chunk", "_offset", "_local"))
+
+
+def gathered(df: DataFrame, key: str, order: Sequence[str], item: Column, join: Callable[[Column], Column],
+             sums: dict[str, Column] | None = None, chunks: int | None = None) -> DataFrame:
+    """One row per ``key``: ``joined``, its items in ``order`` put together by ``join``, and the totals ``sums``.
+
+    ``join`` turns an array of items into one item.  It is applied within each chunk of the sorted rows and then to
+    the chunks' results, so the rows of a very frequent key are sorted and joined by many tasks.
+    """
+    sums = sums or {}
+    rows = df.select(key, *order, item.alias("_item"), *[v.alias(k) for k, v in sums.items()])
+    totals = [F.sum(k).alias(k) for k in sums]
+    items = F.array_sort(F.collect_list(F.struct(*order, "_item")))
+    pieces = range_chunks(rows, [key, *order], chunks).groupBy(key, "_chunk").agg(
+        join(F.transform(items, lambda s: s["_item"])).alias("_item"), *totals)
+    in_order = F.array_sort(F.collect_list(F.struct("_chunk", "_item")))
+    return pieces.groupBy(key).agg(join(F.transform(in_order, lambda s: s["_item"])).alias("joined"), *totals)

@@ -94,9 +94,16 @@ def first_last_salary_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def salary_collect_by_category(spark: SparkSession, base: str) -> DataFrame:
-    return _emp(spark, base).groupBy("category").agg(
-        F.sort_array(F.collect_list("salary")).alias("salary_list"),
-        F.sort_array(F.collect_set("salary")).alias("salary_set"),
+    """Sorted lists of all and of distinct salaries per category.
+
+    Equal salaries are counted first, so that a large category gathers one entry per distinct salary.
+    """
+    counted = _emp(spark, base).groupBy("category", "salary").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    entry = F.when(F.col("salary").isNotNull(), F.struct("salary", "n"))
+    return counted.groupBy("category").agg(F.array_sort(F.collect_list(entry)).alias("entries")).select(
+        "category",
+        F.flatten(F.transform("entries", lambda e: F.array_repeat(e["salary"], e["n"]))).alias("salary_list"),
+        F.col("entries.salary").alias("salary_set"),
     )
 
 

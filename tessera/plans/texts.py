@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import chars, is_blank, lower_simple, upper_simple, words
 from tessera.operators import keyed as K
 from tessera.operators import textprep as TP
-from tessera.operators.windows import global_row_number
+from tessera.operators.windows import gathered, global_row_number
 from tessera.sources.tables import read_table
 
 
@@ -24,9 +24,8 @@ def _names(spark: SparkSession, base: str) -> DataFrame:
 
 def characters_by_initial(spark: SparkSession, base: str) -> DataFrame:
     """Per initial, every character of its words in (text_id, word, character) order."""
-    w = K.word_rows(_names(spark, base), "text_id", "value").withColumn("cs", chars("word"))
-    grouped = K.ordered_by_key(w, "text_id", "cs")
-    return grouped.select("key", F.flatten(F.transform("items", lambda s: s["cs"])).alias("chars"))
+    w = K.word_rows(_names(spark, base), "text_id", "value")
+    return gathered(w, "key", ["text_id", "word_pos"], chars("word"), F.flatten).withColumnRenamed("joined", "chars")
 
 
 def name_characters(spark: SparkSession, base: str) -> DataFrame:
@@ -89,15 +88,11 @@ def lookup_words_by_key(spark: SparkSession, base: str, key: str = "s") -> DataF
 
 
 def names_by_initial(spark: SparkSession, base: str) -> DataFrame:
+    """Per initial, its words run together in (text_id, word) order, with their number and length."""
     w = K.word_rows(_names(spark, base), "text_id", "value")
-    g = K.ordered_by_key(w, "text_id", "word")
-    return g.select(
-        "key",
-        F.array_join(F.transform("items", lambda s: s["word"]), "").alias("words"),
-        F.size("items").cast("bigint").alias("n"),
-        F.aggregate(F.transform("items", lambda s: F.char_length(s["word"]).cast("bigint")),
-                    F.lit(0).cast("bigint"), lambda a, b: a + b).alias("chars"),
-    )
+    sums = {"n": F.lit(1).cast("bigint"), "chars": F.char_length("word").cast("bigint")}
+    g = gathered(w, "key", ["text_id", "word_pos"], F.col("word"), lambda words: F.array_join(words, ""), sums)
+    return g.select("key", F.col("joined").alias("words"), "n", "chars")
 
 
 def word_length_by_initial(spark: SparkSession, base: str) -> DataFrame:

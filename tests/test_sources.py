@@ -62,7 +62,8 @@ def test_file_inventory_checksums(spark):
     import os
     from tessera.plans.files import file_inventory
     base = data_dir("sf0.01")
-    rows = {r.path.replace("file:", ""): r for r in file_inventory(spark, base).collect()}
+    rows = {r.path.replace("file:", ""): r for r in file_inventory(spark, base, with_checksum=True).collect()}
+    assert file_inventory(spark, base).columns == ["path", "length", "modification_time"]
     names = sorted(f for f in os.listdir(base) if f.endswith(".parquet"))
     assert sorted(os.path.basename(p) for p in rows) == names
     for p, r in rows.items():
