@@ -99,3 +99,14 @@ def test_no_pairwise_joins(spark, base, job):
     """Only the explicit, size-guarded cross join may pair every row with every row."""
     plan = plan_of(job(spark, base))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_puts_leave_untouched_values_in_place(spark, base):
+    from tessera.operators import changes as CH
+    from tessera.sources.tables import read_table
+
+    puts = CH.valid_puts(read_table(spark, base, "changes")).where("_valid")
+    plan = plan_of(CH.apply_puts(read_table(spark, base, "cells"), puts).where("value = X'00'"))
+    # one branch of the union holds the cells no put names: scanned, joined with a broadcast, not exchanged
+    assert "LeftAnti BuildRight" in plan or "Join type: LeftAnti" in plan
+    assert "SortMergeJoin" not in plan
