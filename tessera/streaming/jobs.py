@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import changes as CH
 from tessera.operators import weather as W
 from tessera.operators.cells import CELL_COLUMNS, COORD, newest, newest_versions
+from tessera.operators.sizing import broadcast_if_small
 from tessera.functions.codecs import decode_long
 from tessera.sources.tables import CELLS
 
@@ -149,6 +151,34 @@ def read_counters(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ change log
 
+# The state is a table of all cells (``base``) and what each later batch changed (``delta``).
+# After so many batches the deltas are merged into a new base.
+MERGE_EVERY = 20
+
+# cells with a mark on those of columns that a change record has named or read
+_BASE = T.StructType([*CELLS.fields, T.StructField("touched", T.BooleanType())])
+# versions written, or gone, in a batch
+_DELTA = T.StructType([*CELLS.fields, T.StructField("gone", T.BooleanType())])
+
+
+def _state_after(spark: SparkSession, root: str, initial: str, last: int) -> DataFrame:
+    """All cells after batch ``last`` (-1: before the first), with the mark ``touched``."""
+    merged = max(last, 0) // MERGE_EVERY * MERGE_EVERY
+    if merged:
+        base = spark.read.schema(_BASE).parquet(f"{root}/base/before={merged}")
+    else:
+        base = spark.read.schema(CELLS).parquet(initial).withColumn("touched", F.lit(False))
+    if last < 0:
+        return base
+    version = [*COORD, "ts"]
+    deltas = [spark.read.schema(_DELTA).parquet(f"{root}/delta/batch_id={n}").withColumn("batch", F.lit(n))
+              for n in range(merged, last + 1)]
+    latest = CH.stored_once(reduce(DataFrame.unionByName, deltas).groupBy(*version).agg(
+        F.max_by(F.struct("value", "gone"), "batch").alias("now")))
+    written = latest.where("NOT now.gone").select(*version, "now.value", F.lit(True).alias("touched"))
+    return base.join(broadcast_if_small(latest.select(*version)), version, "left_anti").unionByName(written)
+
+
 def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, checkpoint: str) -> StreamingQuery:
     """Apply each micro-batch of the change log to the state the previous one left.
 
@@ -156,43 +186,48 @@ def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, ch
     the columns that records have touched: a later delete may bring back an older version, so
     surplus ones go only when the snapshot is read (:func:`read_latest_snapshot`).
 
-    Batch ``n`` reads the state written by batch ``n - 1`` (or ``initial``) and writes ``batch_id=n``; its
-    per-record results go beside it.  A batch whose state committed is skipped on replay;
+    A batch writes the versions of the columns it touched and those it removed, not the whole table; its
+    per-record results go beside them.  A batch whose changes committed is skipped on replay;
     otherwise it recomputes from the same predecessor.
     """
     spark = changes.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        done = f"{snapshot_root}/state/batch_id={batch_id}"
+        done = f"{snapshot_root}/delta/batch_id={batch_id}"
         if _committed(spark, done):
             return
-        if batch_id == 0:
-            current = spark.read.schema(CELLS).parquet(initial).withColumn("touched", F.lit(False))
-        else:
-            current = spark.read.schema(_STATE).parquet(f"{snapshot_root}/state/batch_id={batch_id - 1}")
-        results, carried, state = CH.replay_log(current, batch)
-        # results first: the state's commit marker is what declares the batch done
+        current = _state_after(spark, snapshot_root, initial, batch_id - 1)
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            merged = f"{snapshot_root}/base/before={batch_id}"
+            if not _committed(spark, merged):
+                current.write.mode("overwrite").parquet(merged)
+            current = spark.read.schema(_BASE).parquet(merged)
+        cells = current.select(*CELL_COLUMNS)
+        results, touched, state, scope = CH.replay_log(cells, batch)
+        touched = broadcast_if_small(touched)
+        version = [*COORD, "ts"]
+        gone = (cells.select(*version).join(touched, COORD, "left_semi").join(state.select(*version), version, "left_anti")
+                .unionByName(CH.versions_in_scope(cells.join(touched, COORD, "left_anti"), scope)))
+        # results first: the commit marker of the changes is what declares the batch done
         results.write.mode("overwrite").parquet(f"{snapshot_root}/results/batch_id={batch_id}")
-        carried.unionByName(state.withColumn("touched", F.lit(True))).write.mode("overwrite").parquet(done)
+        (state.withColumn("gone", F.lit(False))
+         .unionByName(gone.withColumn("value", F.lit(None).cast("binary")).withColumn("gone", F.lit(True)))
+         .write.mode("overwrite").parquet(done))
 
     return (changes.dropDuplicates().writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-# cells with a mark on those of columns that a change record has named or read
-_STATE = T.StructType([*CELLS.fields, T.StructField("touched", T.BooleanType())])
-
-
 def read_latest_snapshot(spark: SparkSession, snapshot_root: str, initial: str, max_versions: int = 3) -> DataFrame:
     """The snapshot after the last micro-batch, or ``initial`` before the first.
 
     As in the batch job, touched columns keep their newest ``max_versions``.
     """
     try:
-        written = spark.read.schema(_STATE).parquet(f"{snapshot_root}/state").inputFiles()
+        written = spark.read.schema(_DELTA).parquet(f"{snapshot_root}/delta").inputFiles()
     except AnalysisException:
         return spark.read.schema(CELLS).parquet(initial)
     last = max(int(re.search(r"batch_id=(\d+)", name)[1]) for name in written)
-    state = spark.read.schema(_STATE).parquet(f"{snapshot_root}/state/batch_id={last}")
+    state = _state_after(spark, snapshot_root, initial, last)
     touched = newest_versions(state.where("touched").select(*CELL_COLUMNS), max_versions)
     return state.where("NOT touched").select(*CELL_COLUMNS).unionByName(touched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
@@ -84,9 +85,11 @@ def test_streamed_changes_equal_batch_snapshot(spark):
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
-def test_changes_over_several_batches_equal_batch_snapshot(spark, tmp_path):
-    """A log in three files, the last after a restart: a repeated increment counts once, and deleting the newest
-    of more than three versions brings back the oldest of them."""
+@pytest.mark.parametrize("merge_every", [1, 2, 20])
+def test_changes_over_several_batches_equal_batch_snapshot(spark, tmp_path, monkeypatch, merge_every):
+    """A log in three files, the last after a restart: a repeated increment counts once, deleting the newest
+    of more than three versions brings back the oldest of them, and a family delete also removes versions of a column
+    that no record names."""
     from datetime import datetime
 
     from tessera.operators import changes as CH
@@ -95,9 +98,11 @@ def test_changes_over_several_batches_equal_batch_snapshot(spark, tmp_path):
     def put(seq, ts):
         return (seq, "put", b"r", "info", b"a", ts, b"v%d" % ts, None, None, None, None, datetime(2024, 1, 1))
 
+    monkeypatch.setattr(S, "MERGE_EVERY", merge_every)
     # records made up for the test
+    old = (12, "delete_family", b"other", "info", None, 1, None, None, None, None, None, datetime(2024, 1, 2))
     add = (10, "increment", b"r", "stats", b"n", None, None, 10, None, None, None, datetime(2024, 1, 2))
-    files = [[put(1, 4), put(2, 5), add], [add, put(11, 6)],
+    files = [[put(1, 4), put(2, 5), add], [add, put(11, 6), old],
              [add, (20, "delete", b"r", "info", b"a", None, None, None, None, None, None, datetime(2024, 1, 3))]]
     cells = [(b"r", "info", b"a", t, b"v%d" % t) for t in (1, 2, 3)] + [(b"r", "stats", b"n", 1, (5).to_bytes(8, "big"))]
     cells += [(b"other", "info", b"a", t, b"old") for t in range(5)]
