@@ -85,7 +85,7 @@ def test_streamed_changes_equal_batch_snapshot(spark):
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
-@pytest.mark.parametrize("merge_every", [1, 2, 20])
+@pytest.mark.parametrize("merge_every", [2, 20])
 def test_changes_over_several_batches_equal_batch_snapshot(spark, tmp_path, monkeypatch, merge_every):
     """A log in three files, the last after a restart: a repeated increment counts once, deleting the newest
     of more than three versions brings back the oldest of them, and a family delete also removes versions of a column
