@@ -26,8 +26,8 @@ from tessera.session import ship_package
 
 #: Words whose counts are sent to all tasks, at most.
 FREQUENT = 400_000
-#: Pieces have at most so many bytes; longer words are cut into parts of so many.
-PIECE_BYTES, PART_BYTES = 10, 48
+#: Longer words are cut into parts of so many bytes.
+PART_BYTES = 48
 #: Bytes of text whose words are looked at together, and words that a recursion takes at once.
 _TOGETHER, _AT_ONCE = 12 << 20, 20_000
 #: Stands for the end of a text among the word hashes.
@@ -44,6 +44,7 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes], logs: np.ndarray, end: float):
         self.pieces, self.logs, self.end = pieces, np.append(logs, _NONE).astype(np.float32), end
+        self.lengths = sorted({1, *map(len, pieces)})
         keys = np.zeros(len(pieces) + 1, np.uint64)
         for k, piece in enumerate(pieces):
             h = 0
@@ -98,24 +99,26 @@ class Lattice:
     def _block(self, letters: np.ndarray, size: np.ndarray, counts: np.ndarray | None, expected: np.ndarray | None) -> np.ndarray:
         long, n = letters.shape
         value = letters.astype(np.uint64) + np.uint64(1)
-        h, numbers, scores = value, [], []
-        for length in range(1, min(PIECE_BYTES, long) + 1):
+        h, found = value, []
+        for length in range(1, min(self.lengths[-1], long) + 1):
             if length > 1:
                 h = h[:-1] * _FACTOR + value[length - 1 :]
-            numbers.append(self.find(h))
-            scores.append(self.logs[numbers[-1]])
+            if length in self.lengths:
+                own = self.find(h)
+                if length == 1 or (own < len(self.pieces)).any():
+                    found.append((length, own, self.logs[own]))
         forward = np.zeros((long + 1, n), np.float32)
         for j in range(1, long + 1):
-            forward[j] = _log_sum(np.stack([forward[j - m] + scores[m - 1][j - m] for m in range(1, min(j, len(scores)) + 1)]))
+            forward[j] = _log_sum(np.stack([forward[j - m] + score[j - m] for m, _, score in found if m <= j]))
         total = forward[size, np.arange(n)]
         if counts is not None and expected is not None:
             back = np.full((long + 1, n), _NONE, np.float32)
             for i in range(long, -1, -1):
                 if i < long:
-                    back[i] = _log_sum(np.stack([scores[m - 1][i] + back[i + m] for m in range(1, min(long - i, len(scores)) + 1)]))
+                    back[i] = _log_sum(np.stack([score[i] + back[i + m] for m, _, score in found if i + m <= long]))
                 back[i, size == i] = 0
                 back[i, size < i] = _NONE
-            for m, (own, score) in enumerate(zip(numbers, scores, strict=True), 1):
+            for m, own, score in found:
                 at, word = np.nonzero(own < len(self.pieces))
                 share = np.exp(np.minimum(forward[at, word] + score[at, word] + back[at + m, word] - total[word], 0))
                 expected += np.bincount(own[at, word], share * counts[word], len(expected))
@@ -135,7 +138,7 @@ def first_lattice(tokenizer_file: str) -> Lattice:
     with open(tokenizer_file, encoding="utf-8") as f:
         ranks = Tokens(f.read()).ranks
     blank = set(b" \t\n\v\f\r")
-    fit = sorted((rank, p) for p, rank in ranks.items() if len(p) <= PIECE_BYTES and p == p.lower() and not blank & set(p[1:]) and (p[0] not in blank or p[0] == 0x20))
+    fit = sorted((rank, p) for p, rank in ranks.items() if p == p.lower() and not blank & set(p[1:]) and (p[0] not in blank or p[0] == 0x20))
     weights = 1 / np.array([rank + 100 for rank, _ in fit])
     return Lattice([p for _, p in fit], np.log(weights / weights.sum()), 0.0)
 

@@ -214,19 +214,33 @@ def test_largest_products_match_all_products(spark, spread):
     assert {tuple(r) for r in got} == want
 
 
-def test_likelihood_sums_all_segmentations_and_word_counts(docs, rows):
-    lattice = lattice_lm.first_lattice(BPE)
-    log = dict(zip(lattice.pieces, lattice.logs.tolist(), strict=False))
+def log_of_all_segmentations(words: list[bytes]) -> list[float]:
+    """Each word's natural log probability with a space in front, over every piece of the vocabulary."""
+    with open(BPE, encoding="utf-8") as f:
+        ranks = packing.Tokens(f.read()).ranks
+    usable = {p: 1 / (rank + 100) for p, rank in ranks.items() if re.fullmatch(rb" ?[^A-Z\x20\x09-\x0D]*", p)}
+    whole, longest = sum(usable.values()), max(map(len, usable))
+    out = []
+    for word in words:
+        word, sums = b" " + word, [0.0]
+        for end in range(1, len(word) + 1):
+            terms = [sums[k] + math.log(usable[word[k:end]] / whole) for k in range(max(0, end - longest), end) if word[k:end] in usable]
+            sums.append(max(terms) + math.log(sum(math.exp(t - max(terms)) for t in terms)))
+        out.append(sums[-1])
+    return out
+
+
+def lattice_words(text: bytes, **more: np.ndarray) -> np.ndarray:
+    starts = np.array([m.start() for m in re.finditer(rb"\S+", text)])
+    return lattice_lm.first_lattice(BPE).words(np.frombuffer(text, np.uint8), starts, np.array([len(w) for w in text.split()]), **more)
+
 
-    def ways(word: bytes) -> float:
-        return 1.0 if not word else sum(math.exp(log[word[:k]]) * ways(word[k:]) for k in range(1, min(len(word), lattice_lm.PIECE_BYTES) + 1) if word[:k] in log)
+def test_likelihood_counts_long_pieces():
+    text = b"the lorem x 9%% government international absolutely " + b"-" * 33
+    assert lattice_words(text) == pytest.approx(log_of_all_segmentations(text.split()), rel=1e-4)
 
-    text = b"the lorem x 9%%"
-    words = text.split()
-    starts = np.array([text.index(w) for w in words])
-    got = lattice.words(np.frombuffer(text, np.uint8), starts, np.array([len(w) for w in words]))
-    assert got == pytest.approx([math.log(ways(b" " + w)) for w in words], rel=1e-4)
 
+def test_likelihood_counts_words_of_the_training_texts(docs, rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {r[0]: [*WORD.findall((r[1] or "").translate(lower)), None] for r in rows if r[0] is not None}
     count = collections.Counter(t for d, own in tokens.items() if d % 2 for t in own)
