@@ -26,10 +26,12 @@ from tessera.session import ship_package
 
 #: Words whose counts are sent to all tasks, at most.
 FREQUENT = 400_000
-#: Longer words are cut into parts of so many bytes.
-PART_BYTES = 48
-#: Bytes of text whose words are looked at together, and words that a recursion takes at once.
-_TOGETHER, _AT_ONCE = 12 << 20, 20_000
+#: In longer words, pieces are looked up for so many bytes at a time.
+PART_BYTES = 512
+#: Bytes of text whose words are looked at together, and words and places in them that a recursion takes at once.
+_TOGETHER, _AT_ONCE, _PLACES = 12 << 20, 20_000, 1 << 18
+#: Sums over words of more bytes need double precision.
+_SHORT = 48
 #: Stands for the end of a text among the word hashes.
 END = 0x7E57E4D
 
@@ -81,47 +83,61 @@ class Lattice:
 
         Given ``counts``, adds to ``expected`` how often each piece is expected in so many of these words.
         """
-        parts = -(-(lengths + 1) // PART_BYTES)
-        owner = np.repeat(np.arange(len(starts)), parts)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-        begin = starts[owner] - 1 + nth * PART_BYTES
-        size = np.minimum(starts[owner] + lengths[owner] - begin, PART_BYTES)
-        out, order = np.zeros(len(owner)), np.argsort(size, kind="stable")
-        for k in range(0, len(order), _AT_ONCE):
-            own = order[k : k + _AT_ONCE]
-            long = int(size[own].max())
-            at = begin[own] + np.arange(long)[:, None]
-            letters = _LOWER[data[np.clip(at, 0, len(data) - 1)]]
-            letters[0, nth[own] == 0] = 0x20
-            out[own] = self._block(letters, size[own], None if counts is None else counts[owner[own]], expected)
-        return np.bincount(owner, out, len(starts))
-
-    def _block(self, letters: np.ndarray, size: np.ndarray, counts: np.ndarray | None, expected: np.ndarray | None) -> np.ndarray:
-        long, n = letters.shape
+        size = lengths + 1
+        out, order = np.zeros(len(starts)), np.argsort(size, kind="stable")
+        while len(order):
+            near = size[order[:_AT_ONCE]]
+            # places whose pieces are held at once; a sixteenth of what the recursion's values may take
+            places = np.arange(1, len(near) + 1) * np.maximum(np.minimum(near, PART_BYTES), near // 16)
+            own, order = np.split(order, [max(1, int(np.searchsorted(places, _PLACES, "right")))])
+            out[own] = self._block(data, starts[own] - 1, size[own], None if counts is None else counts[own], expected)
+        return out
+
+    def _found(self, data: np.ndarray, begin: np.ndarray, first: int, last: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Pieces between two places of each word: for each length that occurs, their numbers and scores by place."""
+        letters = _LOWER[data[np.clip(begin + np.arange(first, last)[:, None], 0, len(data) - 1)]]
+        if first == 0:
+            letters[0] = 0x20
         value = letters.astype(np.uint64) + np.uint64(1)
         h, found = value, []
-        for length in range(1, min(self.lengths[-1], long) + 1):
+        for length in range(1, min(self.lengths[-1], last - first) + 1):
             if length > 1:
                 h = h[:-1] * _FACTOR + value[length - 1 :]
             if length in self.lengths:
                 own = self.find(h)
                 if length == 1 or (own < len(self.pieces)).any():
                     found.append((length, own, self.logs[own]))
-        forward = np.zeros((long + 1, n), np.float32)
-        for j in range(1, long + 1):
-            forward[j] = _log_sum(np.stack([forward[j - m] + score[j - m] for m, _, score in found if m <= j]))
+        return found
+
+    def _block(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray, counts: np.ndarray | None, expected: np.ndarray | None) -> np.ndarray:
+        """``words`` for some words of like size.
+
+        Pieces are looked up part by part, each with as much before and behind it as the longest piece has bytes,
+        so that those across a border count too.
+        """
+        long, n, most = int(size.max()), len(size), self.lengths[-1]
+        kind = np.float32 if long <= _SHORT else np.float64
+        forward = np.zeros((long + 1, n), kind)
+        parts = [(k, min(k + PART_BYTES, long), max(k - most, 0), min(k + PART_BYTES + most, long)) for k in range(0, long, PART_BYTES)]
+        for low, high, first, last in parts:
+            found = self._found(data, begin, first, last)
+            for j in range(low + 1, high + 1):
+                forward[j] = _log_sum(np.stack([forward[j - m] + score[j - m - first] for m, _, score in found if m <= j - first]))
         total = forward[size, np.arange(n)]
         if counts is not None and expected is not None:
-            back = np.full((long + 1, n), _NONE, np.float32)
-            for i in range(long, -1, -1):
-                if i < long:
-                    back[i] = _log_sum(np.stack([score[i] + back[i + m] for m, _, score in found if i + m <= long]))
-                back[i, size == i] = 0
-                back[i, size < i] = _NONE
-            for m, own, score in found:
-                at, word = np.nonzero(own < len(self.pieces))
-                share = np.exp(np.minimum(forward[at, word] + score[at, word] + back[at + m, word] - total[word], 0))
-                expected += np.bincount(own[at, word], share * counts[word], len(expected))
+            back = np.full((long + 1, n), _NONE, kind)
+            back[size, np.arange(n)] = 0
+            for low, high, first, last in reversed(parts):
+                if high < long:  # those of the last part are still there
+                    found = self._found(data, begin, first, last)
+                for i in range(high - 1, low - 1, -1):
+                    after = _log_sum(np.stack([score[i - first] + back[i + m] for m, _, score in found if i + m <= last]))
+                    back[i] = np.where(i < size, after, back[i])
+                for m, own, score in found:
+                    at, word = np.nonzero(own[low - first : high - first] < len(self.pieces))
+                    here = at + low - first
+                    share = np.exp(np.minimum(forward[at + low, word] + score[here, word] + back[at + low + m, word] - total[word], 0))
+                    expected += np.bincount(own[here, word], share * counts[word], len(expected))
         return total
 
 

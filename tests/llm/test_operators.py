@@ -240,6 +240,19 @@ def test_likelihood_counts_long_pieces():
     assert lattice_words(text) == pytest.approx(log_of_all_segmentations(text.split()), rel=1e-4)
 
 
+def test_likelihood_counts_pieces_anywhere_in_long_words():
+    # made-up address, sentence without blanks, and words longer than the stretch looked at in one go
+    address = "https://www.example.org/library/catalogue/items/search?query=mountain+rivers&language=english&page=12"
+    sentence = "山间的河流在春天带着融化的雪水流向远方的平原村庄里的人们沿着河岸种植水稻和蔬菜"
+    text = " ".join([address, sentence, "government" * 130, "-" * 1100, "short"]).encode()
+    words, counts = text.split(), np.array([1, 2, 3, 1, 5])
+    expected = np.zeros(len(lattice_lm.first_lattice(BPE).pieces))
+    assert lattice_words(text, counts=counts, expected=expected) == pytest.approx(log_of_all_segmentations(words), rel=1e-5)
+    # the pieces expected in a word have as many bytes as the word and its space
+    sizes = [len(p) for p in lattice_lm.first_lattice(BPE).pieces]
+    assert expected @ sizes == pytest.approx(counts @ [len(w) + 1 for w in words], rel=1e-4)
+
+
 def test_likelihood_counts_words_of_the_training_texts(docs, rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {r[0]: [*WORD.findall((r[1] or "").translate(lower)), None] for r in rows if r[0] is not None}
