@@ -250,11 +250,11 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """For each of ``docs`` (doc_id, text): n_shingles, set and component_id.
+    """For each of ``docs`` (doc_id, text): n_shingles, set, group and component_id.
 
     Documents whose sets of ``n``-word shingles have a Jaccard similarity of ``percent`` or more are linked;
-    component_id is the smallest doc_id among all that links lead to.  Texts without words, null ones
-    included, are linked with nothing.
+    component_id is the smallest doc_id among all that links lead to; group tells groups apart even if ids repeat.
+    Texts without words, null ones included, are linked with nothing and have no group.
     """
     ship_package(docs.sparkSession)
     described = stored(docs.select("doc_id", set_columns(n)("text").alias("s")).select("doc_id", "s.*"), "shingle-described")
@@ -264,14 +264,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     grouped = stored(described.join(roots, F.col("set") == F.col("node"), "left").select("doc_id", "n_shingles", "set", group.alias("group")), "shingle-groups")
     several = grouped.where(F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     several = broadcast_if_small(stored(several.select("of", "least"), "shingle-several"))
-    return grouped.join(several, F.col("group") == F.col("of"), "left").select("doc_id", "n_shingles", "set", F.coalesce("least", "doc_id").alias("component_id"))
+    return grouped.join(several, F.col("group") == F.col("of"), "left").select("doc_id", "n_shingles", "set", "group", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    If several different texts of a group have that id, or none has an id, the one with the smallest set stays.
+    """
     columns = [f"`{c}`" for c in docs.columns]
     found = stored(near_duplicates(docs.select("doc_id", "text"), n, percent), "near-duplicates")
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("gone_id"), F.col("set").alias("gone_set")).distinct()
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    rivals = found.where(first & F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(
+        F.min("set").alias("stays"), F.max("set").alias("most")).where("stays < most")
+    marked = found.join(broadcast_if_small(rivals), F.col("group") == F.col("of"), "left")
+    dropped = marked.where(~first | (F.col("set") > F.col("stays"))).select(F.col("doc_id").alias("gone_id"), F.col("set").alias("gone_set")).distinct()
     own = free_name(docs, "own_set")
     rows = docs.withColumn(own, set_columns(n)(docs["text"])["set"])
     kept = rows.join(broadcast_if_small(dropped), docs["doc_id"].eqNullSafe(F.col("gone_id")) & (rows[own] == F.col("gone_set")), "left_anti")

@@ -177,6 +177,13 @@ def test_one_of_each_group_stays(docs, nothing):
     assert shingle_join.drop_near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(100)) for x in "abc")  # made-up texts
+    rows = [(1, a), (1, f"{a} edited"), (2, f"{a} more"), (None, b), (None, f"{b} edited"), (1, c), (3, f"{c} more")]
+    kept = shingle_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", 1)]
+
+
 def test_shards_are_even_and_gapless(docs, rows, nothing):
     got = sharding.shard(docs.where("doc_id < 400"), 5).toPandas()
     size = got.groupby("shard")["size"].sum()
