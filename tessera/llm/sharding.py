@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import read, stored
 from tessera.operators.sizing import broadcast_if_small
+from tessera.operators.windows import global_row_number
 
 DIMENSIONS = ("of_lang", "of_source", "of_size")
 _RANGES = 1024
@@ -121,10 +122,12 @@ def grow_tree(rows: DataFrame, shards: int) -> Part:
     return root
 
 
-def _number(text: Column) -> Column:
-    """The first seven bytes of a name as a number, which keeps the order of names; null: -1."""
-    first = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(first, 16, 10).cast("long"), F.lit(-1))
+def with_ranks(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each name in ``column`` replaced by its place among the distinct ones of ``names``; null: -1."""
+    distinct = names.select(F.col(column).alias("_name")).where(F.col("_name").isNotNull()).distinct()
+    ranks = stored(global_row_number(distinct, [F.col("_name")], "_rank"), f"shard-{column}-ranks")
+    joined = rows.join(broadcast_if_small(ranks), F.col(column) == F.col("_name"), "left")
+    return joined.withColumn(column, F.coalesce("_rank", F.lit(-1).cast("long"))).drop("_name", "_rank")
 
 
 def numbered(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
@@ -149,10 +152,10 @@ def shard(docs: DataFrame, shards: int) -> DataFrame:
     large for that; null and empty texts count as equal.
     """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = stored(docs.select(
+    rows = docs.select(
         "doc_id", (F.length(body) + 8).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
-        F.xxhash64(body).alias("text_hash"), _number(docs["lang"]).alias("lang"), _number(docs["source"]).alias("source"),
-        F.xxhash64("doc_id", body).alias("key")), "shard-rows")
+        F.xxhash64(body).alias("text_hash"), "lang", "source", F.xxhash64("doc_id", body).alias("key"))
+    rows = stored(with_ranks(with_ranks(rows, docs, "lang"), docs, "source"), "shard-rows")
     # a group of copies has the place of its first language and source, so that it isn't torn apart
     groups = rows.groupBy(F.col("text_hash").alias("of_text"), F.col("size").alias("of_size")).agg(
         F.sum("size").alias("bytes"), F.min("lang").alias("of_lang"), F.min("source").alias("of_source"))

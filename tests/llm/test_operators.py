@@ -194,6 +194,13 @@ def test_shards_are_even_and_gapless(docs, rows, nothing):
     assert sharding.shard(nothing, 5).count() == 0
 
 
+def test_shards_follow_sources_with_long_common_beginnings(spark):
+    rows = [(k, f"text {k:04}", "xx", f"https://{'abcd'[k % 4]}.example") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = sharding.shard(docs, 4).join(docs, "doc_id").groupBy("shard").agg(F.count_distinct("source").alias("n")).collect()
+    assert [r.n for r in found] == [1] * 4
+
+
 def test_token_counts_match_the_library(rows):
     library = Tokenizer.from_file(BPE)
     with open(BPE, encoding="utf-8") as f:
