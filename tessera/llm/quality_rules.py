@@ -84,6 +84,17 @@ def base_failed(m: str) -> Column:
     return (F.col(f"{m}.n_words") < 50) | (100 * F.col(f"{m}.n_repeat_words") > 50 * F.col(f"{m}.n_words"))
 
 
+def merged(groups: DataFrame, *by: str) -> DataFrame:
+    """Sketches of several groups in one; no row where there is nothing to merge."""
+    return groups.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in LEAST_SPREAD]).where("n > 0")
+
+
+def _quartiles(sketches: DataFrame, to: str) -> DataFrame:
+    ends = [F.struct(*[F.kll_sketch_get_quantile_double(k, F.lit(q)).alias(f"q{int(100 * q)}") for q in (0.25, 0.75)]).alias(k)
+            for k in LEAST_SPREAD]
+    return sketches.select(*[c for c in ("lang", "source") if c in sketches.columns], F.struct("n", *ends).alias(to))
+
+
 def thresholds(measured: DataFrame, m: str = "measured", lang: str = "lang", source: str = "source",
                reach: float = 4.0, least_docs: int = 200) -> DataFrame:
     """Lowest and highest usual value of each measurement, by language and source.
@@ -98,19 +109,10 @@ def thresholds(measured: DataFrame, m: str = "measured", lang: str = "lang", sou
         .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(v, 400).alias(k) for k, v in shares.items()])
     )
     groups = stored(groups, "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in shares]]
-    by_lang = groups.groupBy("lang").agg(*merged)
-    overall = groups.groupBy().agg(*merged)
-
-    def quartiles(df: DataFrame, to: str) -> DataFrame:
-        ends = [F.struct(*[F.kll_sketch_get_quantile_double(k, F.lit(q)).alias(f"q{int(100 * q)}") for q in (0.25, 0.75)]).alias(k)
-                for k in shares]
-        return df.select(*[c for c in ("lang", "source") if c in df.columns], F.struct("n", *ends).alias(to))
-
-    g, b = quartiles(groups, "own"), quartiles(by_lang, "of_lang")
+    g, b = _quartiles(groups, "own"), _quartiles(merged(groups, "lang"), "of_lang")
     both = (
         g.join(b, g["lang"].eqNullSafe(b["lang"])).select(g["lang"], g["source"], "own", "of_lang")
-        .crossJoin(F.broadcast(quartiles(overall, "of_all")))  # one row
+        .crossJoin(F.broadcast(_quartiles(merged(groups), "of_all")))  # one row at most
     )
     used = F.when(F.col("own.n") >= least_docs, F.col("own")).when(F.col("of_lang.n") >= least_docs, F.col("of_lang")).otherwise(F.col("of_all"))
     both = both.withColumn("used", used)
@@ -128,12 +130,14 @@ def judge(measured: DataFrame, limits: DataFrame, m: str = "measured", lang: str
 
     Every row stays.  A group without limits has only rows that fail the base rules.
     """
-    lo = limits.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), F.col("limits").alias("_limits"))
-    joined = measured.join(broadcast_if_small(lo), measured[lang].eqNullSafe(lo["_l"]) & measured[source].eqNullSafe(lo["_s"]), "left")
+    own = free_name(measured, "of_group")
+    lo = limits.select(F.struct("lang", "source", "limits").alias(own))
+    of = F.col(own)
+    joined = measured.join(broadcast_if_small(lo), measured[lang].eqNullSafe(of["lang"]) & measured[source].eqNullSafe(of["source"]), "left")
     inside = ~base_failed(m)
     for k, v in _shares(m).items():
-        inside &= v.between(F.col(f"_limits.{k}.low"), F.col(f"_limits.{k}.high"))
-    return joined.withColumn(name, F.coalesce(inside, F.lit(False))).drop("_l", "_s", "_limits")
+        inside &= v.between(of["limits"][k]["low"], of["limits"][k]["high"])
+    return joined.withColumn(name, F.coalesce(inside, F.lit(False))).drop(own)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
