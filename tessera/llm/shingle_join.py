@@ -278,15 +278,15 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     rivals = found.where(first & F.col("group").isNotNull()).groupBy(F.col("group").alias("of")).agg(
         F.min("set").alias("stays"), F.max("set").alias("most")).where("stays < most")
     marked = found.join(broadcast_if_small(rivals), F.col("group") == F.col("of"), "left")
-    dropped = marked.where(~first | (F.col("set") > F.col("stays"))).select(F.col("doc_id").alias("gone_id"), F.col("set").alias("gone_set")).distinct()
-    own = free_name(docs, "own_set")
+    own, gone, again_in = (free_name(docs, name) for name in ("own_set", "gone", "again"))
+    dropped = marked.where(~first | (F.col("set") > F.col("stays"))).select("doc_id", "set").distinct().select(F.struct("doc_id", "set").alias(gone))
     rows = docs.withColumn(own, set_columns(n)(docs["text"])["set"])
-    kept = rows.join(broadcast_if_small(dropped), docs["doc_id"].eqNullSafe(F.col("gone_id")) & (rows[own] == F.col("gone_set")), "left_anti")
-    again = found.where("n_shingles > 0").groupBy("doc_id", "set").count().where("count > 1").select(F.col("doc_id").alias("again_id"), F.col("set").alias("again_set"))
+    kept = rows.join(broadcast_if_small(dropped), docs["doc_id"].eqNullSafe(F.col(gone)["doc_id"]) & (rows[own] == F.col(gone)["set"]), "left_anti")
+    again = found.where("n_shingles > 0").groupBy("doc_id", "set").count().where("count > 1").select(F.struct("doc_id", "set").alias(again_in))
     if again.isEmpty():
         return kept.select(*columns)
     # the same row delivered twice can't be told apart by its id
-    twice = docs["doc_id"].eqNullSafe(F.col("again_id")) & (rows[own] == F.col("again_set"))
+    twice = docs["doc_id"].eqNullSafe(F.col(again_in)["doc_id"]) & (rows[own] == F.col(again_in)["set"])
     once = kept.join(broadcast_if_small(again), twice, "left_anti")
     return once.unionByName(kept.join(broadcast_if_small(again), twice, "left_semi").dropDuplicates(["doc_id", own])).select(*columns)
 
