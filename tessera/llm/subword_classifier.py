@@ -142,7 +142,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows:
     )
     joined = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
     counted = F.arrow_udf(counted_features, "binary")
-    got = joined.select("doc_id", "mark", counted("text").alias("features")).limit(2 * sample_rows).toArrow().sort_by([("doc_id", "ascending"), ("mark", "ascending"), ("features", "ascending")])
+    # of documents that share an id one counts, always the same
+    once = joined.select("doc_id", "mark", counted("text").alias("features")).groupBy("doc_id", "mark").agg(F.min("features").alias("features"))
+    got = once.toArrow().sort_by([("doc_id", "ascending"), ("mark", "ascending")])
     return train(got["features"].to_pylist(), got["mark"].to_numpy())
 
 
