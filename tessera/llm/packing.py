@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.common import read
 from tessera.llm.textbytes import slices, totals
@@ -79,7 +80,7 @@ class Tokens:
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, definition: str):
-        model = json.loads(definition)
+        self.definition, model = definition, json.loads(definition)
         # the file writes each byte as a character: printable ones as themselves, the others from 256 on
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
@@ -91,14 +92,19 @@ class Tokens:
             raise ValueError("a byte-level BPE with ids in the order of its merges is needed")
         self.ranks = {bytes(byte_of[c] for c in word): i for word, i in vocabulary.items() if word not in self.special}
         self.encoding: tiktoken.Encoding | None = None
+        self.library: Tokenizer | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"encoding": None}
+        return self.__dict__ | {"encoding": None, "library": None}
 
     def ids(self, text: str) -> np.ndarray:
         if self.encoding is None:
             self.encoding = tiktoken.Encoding("file", pat_str=self.PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
-        return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), dtype="<u4")
+        try:
+            return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), dtype="<u4")
+        except ValueError:  # its pattern can't get through a million blanks in a row
+            self.library = self.library or Tokenizer.from_str(self.definition)
+            return np.asarray(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 def fill(documents: Iterator[tuple[int | None, np.ndarray]], room: int) -> Iterator[tuple]:
