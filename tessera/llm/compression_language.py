@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tessera.llm.common import fold_of, read
+from tessera.llm.common import fold_of, read, stored
 from tessera.session import ship_package
 
 #: Documents and bytes that a language's dictionary is made of at most.
@@ -28,26 +28,56 @@ BLOCK_BYTES = 4096
 LEAST_MARGIN = 0.02
 
 
+def pieces(text: bytes, room: int, size: int = 256) -> bytes:
+    """``room`` bytes of ``text`` in pieces of ``size``, taken at even distances from its beginning to its end."""
+    if len(text) <= room:
+        return text
+    starts = np.linspace(0, len(text) - size, max(1, room // size)).astype(int)
+    return b"".join(text[k : k + size] for k in starts)
+
+
+def level(sizes: list[int], room: int) -> int:
+    """How much each text may give so that all together fill ``room``: what short texts leave goes to longer ones."""
+    for k, size in enumerate(sorted(sizes)):
+        share = room // (len(sizes) - k)
+        if size > share:
+            return share
+        room -= size
+    return max(sizes)
+
+
 def samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
-    """Sample text of each language: documents with the smallest id hashes, an equal part of each.
+    """Sample text of each language, from documents with the smallest id hashes.
 
-    ``docs`` has doc_id, text and lang; rows without a language or text don't count.
+    ``docs`` has doc_id, text and lang; rows without a language or text don't count.  Of documents that share an id one
+    counts; those without an id count as one.  The texts are cut where they are read, so the driver gets no more
+    than the dictionaries hold.
     """
     ship_package(docs.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "doc_id")
+        docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "doc_id").distinct()
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
         .select(F.col("lang").alias("of"), F.col("doc_id").alias("id"))
     )
     rows = (
         docs.join(F.broadcast(chosen), docs["lang"].eqNullSafe(chosen["of"]) & docs["doc_id"].eqNullSafe(chosen["id"]))
-        .select("lang", F.encode(F.lower("text"), "UTF-8").alias("text")).toArrow()
+        .where(F.length("text") > 0).groupBy("lang", "doc_id").agg(F.encode(F.lower(F.min("text")), "UTF-8").alias("text"))
     )
+    rows = stored(rows, "language-samples")
+    sizes: dict[str, list[int]] = {}
+    for r in rows.select("lang", F.length("text").alias("size")).collect():
+        sizes.setdefault(r["lang"], []).append(r["size"])
+    levels = {lang: level(own, DICTIONARY_BYTES) for lang, own in sizes.items()}
+
+    def cut(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([pieces(t, levels[n]) for n, t in zip(langs.to_pylist(), texts.to_pylist(), strict=True)], pa.binary())
+
+    parts = rows.select("lang", F.arrow_udf(cut, "binary")("lang", "text").alias("part")).toArrow()
     found: dict[str, list[bytes]] = {}
-    for lang, text in sorted(zip(rows["lang"].to_pylist(), rows["text"].to_pylist(), strict=True)):
-        found.setdefault(lang, []).append(text)
-    return {lang: b"\n".join(t[: DICTIONARY_BYTES // len(texts)] for t in texts) for lang, texts in found.items()}
+    for lang, part in sorted(zip(parts["lang"].to_pylist(), parts["part"].to_pylist(), strict=True)):
+        found.setdefault(lang, []).append(part)
+    return {lang: b"\n".join(own) for lang, own in found.items()}
 
 
 class Languages:
