@@ -23,8 +23,8 @@ from tessera.operators.windows import global_row_number
 DIMENSIONS = ("of_lang", "of_source", "of_size")
 _RANGES = 1024
 _UNITS = 1 << 62
-#: A group of equal texts stays together unless it has more than this share of a shard's bytes.
-WHOLE_GROUP = 0.05
+#: Groups of equal texts above this share of a shard's bytes are placed before all others.
+LARGE_GROUP = 0.05
 #: A cut is near enough when it is off by this share of a shard's bytes.
 _NEAR = 0.001
 
@@ -90,9 +90,27 @@ class _Search:
             self.low, self.high = low, high
 
 
-def grow_tree(rows: DataFrame, shards: int) -> Part:
-    """The tree for ``rows``, which has size, unit and the dimensions and must be stored."""
-    root = Part(0, shards)
+def place_groups(sizes: list[int], shards: int) -> list[int]:
+    """A shard for each group, largest first, always the emptiest one."""
+    filled, homes = [0] * shards, [0] * len(sizes)
+    for k in sorted(range(len(sizes)), key=lambda k: -sizes[k]):
+        homes[k] = filled.index(min(filled))
+        filled[homes[k]] += sizes[k]
+    return homes
+
+
+def grow_tree(rows: DataFrame, shards: int, room: list[float] | None = None) -> Part:
+    """The tree for ``rows``, which has size, unit and the dimensions and must be stored.
+
+    ``room`` tells how many bytes each shard is to get; without it all get the same.
+    """
+    root, room = Part(0, shards), room or [1.0] * shards
+
+    def wanted(part: Part, n: int) -> float:
+        """Share of the part's rows that its first ``n`` shards are to get."""
+        own = room[part.first : part.first + part.shards]
+        return sum(own[:n]) / sum(own) if sum(own) else n / part.shards
+
     open_parts, whole = ([root] if shards > 1 else []), None
     while open_parts:
         ends = [f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("min", F.min), ("max", F.max))]
@@ -107,7 +125,7 @@ def grow_tree(rows: DataFrame, shards: int) -> Part:
                 continue
             width = lambda x, d: x[f"max_{d}"] - x[f"min_{d}"]
             part.dimension = max(DIMENSIONS, key=lambda d: width(r, d) / max(width(whole, d), 1))
-            searches.append(_Search(part, r[f"min_{part.dimension}"], r[f"max_{part.dimension}"], r["size"] * (part.shards // 2) / part.shards))
+            searches.append(_Search(part, r[f"min_{part.dimension}"], r[f"max_{part.dimension}"], r["size"] * wanted(part, part.shards // 2)))
         while left := [s for s in searches if not s.done]:
             part = root.leaf()
             at = F.coalesce(*[F.when(part == s.part.first, s.range_of()) for s in left])
@@ -148,8 +166,9 @@ def numbered(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
 def shard(docs: DataFrame, shards: int) -> DataFrame:
     """For each of ``docs`` (doc_id, text, lang, source): size, text_crc32, shard and slot.
 
-    A document's size is its text's bytes plus 8.  Equal texts lie in one shard, but for groups too
-    large for that; null and empty texts count as equal.
+    A document's size is its text's bytes plus 8.  Equal texts lie in one shard, unless they have more bytes than a
+    shard; null and empty texts count as equal.  Large groups of equal texts are dealt out first, and the tree
+    fills up the shards with all others.
     """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select(
@@ -160,13 +179,21 @@ def shard(docs: DataFrame, shards: int) -> DataFrame:
     groups = rows.groupBy(F.col("text_hash").alias("of_text"), F.col("size").alias("of_size")).agg(
         F.sum("size").alias("bytes"), F.min("lang").alias("of_lang"), F.min("source").alias("of_source"))
     groups = stored(groups, "shard-groups")
-    most = WHOLE_GROUP * (groups.agg(F.sum("bytes")).first()[0] or 0) / shards
-    unit = F.when(F.col("bytes") > most, F.col("key")).otherwise(F.col("text_hash"))
+    even = (groups.agg(F.sum("bytes")).first()[0] or 0) / shards
+    # at most 20 groups for each shard
+    large = groups.where((F.col("bytes") > LARGE_GROUP * even) & (F.col("bytes") <= even)).select("of_text", "of_size", "bytes").orderBy("of_text", "of_size").collect()
+    homes, room = place_groups([g["bytes"] for g in large], shards), [even] * shards
+    for g, home in zip(large, homes, strict=True):
+        room[home] = max(0.0, room[home] - g["bytes"])
+    placed = docs.sparkSession.createDataFrame([(g["of_text"], g["of_size"], h) for g, h in zip(large, homes, strict=True)], "of_text long, of_size long, home int")
+    groups = groups.join(F.broadcast(placed), ["of_text", "of_size"], "left")
+    unit = F.when(F.col("bytes") > even, F.col("key")).otherwise(F.col("text_hash"))
     units = stored(
         rows.join(broadcast_if_small(groups), (F.col("text_hash") == F.col("of_text")) & (F.col("size") == F.col("of_size")))
-        .select("doc_id", "size", "text_crc32", "key", F.shiftrightunsigned(unit, 2).alias("unit"), *DIMENSIONS), "shard-units")
-    tree = grow_tree(units, shards)
-    return numbered(units.select("doc_id", "size", "text_crc32", "key", tree.leaf().alias("shard")), "shard", "key", "slot").drop("key")
+        .select("doc_id", "size", "text_crc32", "key", "home", F.shiftrightunsigned(unit, 2).alias("unit"), *DIMENSIONS), "shard-units")
+    tree = grow_tree(units.where(F.col("home").isNull()), shards, room)
+    shard_of = F.coalesce("home", tree.leaf()).alias("shard")
+    return numbered(units.select("doc_id", "size", "text_crc32", "key", shard_of), "shard", "key", "slot").drop("key")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
