@@ -6,9 +6,9 @@ A cell is ``(row_key, family, qualifier, ts, value)``; a coordinate is
 Scale notes.  One row key may hold a large share of all cells, so version windows are
 partitioned by the whole coordinate (which spreads a wide row over many tasks), never by
 ``row_key`` alone.  Row-level decisions (single-column-value, skip) are computed from at
-most one flag per row and applied with a join, which adaptive execution can split when
-one key is skewed.  Key-range predicates are plain binary comparisons on ``row_key``, so
-they reach the Parquet scan as pushed filters.
+most one flag per row, and the rows they drop are gone before versions are compared.
+Key ranges, and the keys of a batch of gets, are plain predicates on ``row_key``: they reach the Parquet
+scan as pushed filters, which skip row groups by their statistics and Bloom filters.
 """
 
 from __future__ import annotations
@@ -142,28 +142,27 @@ def filter_value(cells_newest: DataFrame, test: Column) -> DataFrame:
     return cells_newest.where(test)
 
 
-def filter_column_value(cells_newest: DataFrame, family: str, qualifier: bytes, op: str,
+def filter_column_value(cells: DataFrame, family: str, qualifier: bytes, op: str,
                         value: bytes, drop_missing: bool = False) -> DataFrame:
     """Rows whose newest ``family:qualifier`` passes ``op value``; rows lacking it pass
     unless ``drop_missing``.  Returns every newest cell of the passing rows.
 
-    The newest cell of one column is at most one row per key, so the flags are small
-    and the decision joins back on ``row_key`` without grouping whole rows.
+    Only the one column is read to decide.  Cells of dropped rows leave before their versions are compared.
     """
     target = (F.col("family") == F.lit(family)) & (F.col("qualifier") == lit_bytes(qualifier))
-    flags = cells_newest.where(target).select(
-        "row_key", compare("value", op, lit_bytes(value)).alias("passes"))
-    if drop_missing:
-        keep = flags.where("passes").select("row_key")
-        return cells_newest.join(keep, "row_key", "left_semi")
-    failing = flags.where(~F.col("passes")).select("row_key")
-    return cells_newest.join(failing, "row_key", "left_anti")
+    passes = compare("value", op, lit_bytes(value))
+    decided = newest(cells.where(target)).where(passes if drop_missing else ~passes).select("row_key")
+    return newest(cells.join(broadcast_if_small(decided), "row_key", "left_semi" if drop_missing else "left_anti"))
 
 
-def skip_rows(cells_newest: DataFrame, test: Column) -> DataFrame:
-    """Drop a whole row when any of its newest cells fails ``test``."""
-    failing = cells_newest.where(~F.coalesce(test, F.lit(False))).select("row_key").distinct()
-    return cells_newest.join(failing, "row_key", "left_anti")
+def skip_rows(cells: DataFrame, test: Column) -> DataFrame:
+    """The newest cells of all rows but those where one of them fails ``test``.
+
+    The test's results travel without the values.  Cells of dropped rows leave before their versions are compared.
+    """
+    passes = F.max_by(F.coalesce(test, F.lit(False)), "ts")
+    failing = cells.groupBy(*COORD).agg(passes.alias("_passes")).where(~F.col("_passes")).select("row_key").distinct()
+    return newest(cells.join(broadcast_if_small(failing), "row_key", "left_anti"))
 
 
 def column_page(cells_newest: DataFrame, limit: int, offset: int = 0) -> DataFrame:
@@ -196,6 +195,22 @@ def page_rows(cells: DataFrame, start: bytes, size: int) -> DataFrame:
 
 # ---------------------------------------------------------------- gets
 
+#: A batch that names at most so many row keys has them pushed into the scan.
+PUSHED_KEYS = 10_000
+
+
+def with_keys(cells: DataFrame, named: DataFrame) -> DataFrame:
+    """``cells`` of the row keys in ``named``, for a small batch; all cells for a large one.
+
+    The keys become a predicate that the scan applies: row groups whose key range or Bloom filter rules all
+    of them out are not read.
+    """
+    keys = named.where(F.col("row_key").isNotNull()).select("row_key").distinct().limit(PUSHED_KEYS + 1).collect()
+    if len(keys) > PUSHED_KEYS:
+        return cells
+    return cells.where(f"row_key IN ({', '.join(f"X'{r.row_key.hex()}'" for r in keys)})" if keys else "false")
+
+
 def _request_match(c: DataFrame, r: DataFrame) -> Column:
     return (
         (c["row_key"] == r["row_key"])
@@ -214,7 +229,7 @@ def multi_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
     Hits come from an inner equi-join on ``row_key`` (both sides splittable by adaptive
     skew handling); misses are requests left without a hit.
     """
-    c = cells.alias("c")
+    c = with_keys(cells, requests).alias("c")
     # a request batch is usually far smaller than the table: broadcast it when a count
     # proves it, so the cells are filtered where they are read instead of shuffled
     r = broadcast_if_small(requests.select("request_id", "row_key", "family", "qualifier", "min_ts",
@@ -243,7 +258,7 @@ def multi_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
 
 def cell_exists(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, whether any cell matches its row, family, qualifier and version range."""
-    c = cells.alias("c")
+    c = with_keys(cells, requests).alias("c")
     r = broadcast_if_small(requests).alias("r")
     found = (c.join(r, _request_match(c, r), "inner")
              .select(F.col("r.request_id").alias("request_id")).distinct()
@@ -368,6 +383,20 @@ def key_ranges(cells: DataFrame, most: int = 16) -> list[tuple[int, bytes | None
     return [(i + 1, borders[i], borders[i + 1], n, held) for i, (_, n, held) in enumerate(ranges)]
 
 
+def range_of(key: Column, borders: Sequence[bytes]) -> Column:
+    """Number, from 1, of the key range that ``key`` lies in; each of the sorted ``borders`` begins a range.
+
+    A binary search as an expression: a key is compared with the middle border, then with that of the half it is in.
+    """
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low + 1)
+        middle = (low + high) // 2
+        return F.when(key < lit_bytes(borders[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(borders))
+
+
 def row_profile(cells: DataFrame) -> DataFrame:
     """Per row: distinct columns, versions, distinct families, stored bytes, newest ts."""
     per_coord = cells.groupBy(*COORD).agg(
@@ -390,11 +419,11 @@ def row_profile(cells: DataFrame) -> DataFrame:
     )
 
 
-def sum_longs(cells_newest: DataFrame) -> DataFrame:
+def sum_longs(cells_newest: DataFrame, *by: str) -> DataFrame:
     """Total of 8-byte values (0 when none); values of another width are skipped and counted.
-    A long overflow fails the job (ANSI arithmetic)."""
+    A long overflow fails the job (ANSI arithmetic).  With ``by``, one row for each group."""
     v = decode_long("value")
-    return cells_newest.agg(
+    return cells_newest.groupBy(*by).agg(
         F.coalesce(F.sum(v), F.lit(0).cast("bigint")).alias("total"),
         F.count(v).alias("summed"),
         F.count_if(F.octet_length("value") != 8).alias("skipped"),

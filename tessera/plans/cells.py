@@ -81,7 +81,7 @@ def filter_value_substring(spark: SparkSession, base: str, substring: str = "qua
 def filter_single_column_value(spark: SparkSession, base: str, family: str = "info",
                                qualifier: bytes = b"city", op: str = "=", value: bytes = b"Tavrin",
                                drop_missing: bool = False) -> DataFrame:
-    return C.filter_column_value(C.newest(_cells(spark, base)), family, qualifier, op, value, drop_missing)
+    return C.filter_column_value(_cells(spark, base), family, qualifier, op, value, drop_missing)
 
 
 def prefix_scan(spark: SparkSession, base: str, prefix: bytes = b"usr12") -> DataFrame:
@@ -106,7 +106,7 @@ def column_page(spark: SparkSession, base: str, offset: int = 1, limit: int = 2)
 
 def skip_rows_failing(spark: SparkSession, base: str) -> DataFrame:
     """Drop whole rows that hold an empty newest value; keep the other rows whole."""
-    return C.skip_rows(C.newest(_cells(spark, base)), F.octet_length("value") > 0)
+    return C.skip_rows(_cells(spark, base), F.octet_length("value") > 0)
 
 
 def filter_list_ordered(spark: SparkSession, base: str, offset: int = 1, limit: int = 1) -> DataFrame:
@@ -147,6 +147,17 @@ def cell_sum_by_range(spark: SparkSession, base: str, family: str = "stats", qua
     return C.sum_longs(C.newest(cells))
 
 
+def sum_per_key_range(spark: SparkSession, base: str, family: str = "stats", qualifier: bytes = b"gross", most: int = 16) -> DataFrame:
+    """Sums as in :func:`cell_sum_by_range`, one for each range of :func:`plan_key_ranges`: a range without values has total 0."""
+    cells = _cells(spark, base)
+    ranges = C.key_ranges(cells, most)
+    column = cells.where((F.col("family") == family) & (F.col("qualifier") == lit_bytes(qualifier)))
+    placed = C.newest(column).withColumn("range", C.range_of(F.col("row_key"), [r[1] for r in ranges[1:]]))
+    planned = spark.createDataFrame([r[:3] for r in ranges], "range INT, start_key BINARY, stop_key BINARY")
+    sums = planned.join(C.sum_longs(placed, "range"), "range", "left")
+    return sums.select("range", "start_key", "stop_key", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("total", "summed", "skipped")])
+
+
 def sql_over_cells(spark: SparkSession, base: str) -> DataFrame:
     """Users and total hits per city, as SQL over the typed view of the cell table."""
     typed = C.cells_to_rows(C.newest(_cells(spark, base)),

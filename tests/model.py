@@ -68,7 +68,8 @@ def version_deletes(state: dict, records) -> dict:
 def conditional(state: dict, records):
     recs = [r for r in distinct(records) if r["op"] in ("check_and_put", "check_and_delete")
             and r["row_key"] is not None]
-    recs.sort(key=lambda r: (_b(r["row_key"]),) + order_key(r))
+    fields = ["family", "qualifier", "op", "ts", "value", "delta", "check_family", "check_qualifier", "check_value", "sent_at"]
+    recs.sort(key=lambda r: (_b(r["row_key"]), r["seq"], *[(r[c] is not None, r[c]) if r[c] is not None else (False,) for c in fields]))
     results = []
     for r in recs:
         row = _b(r["row_key"])
