@@ -22,9 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import changes as CH
 from tessera.operators import weather as W
-from tessera.operators.cells import CELL_COLUMNS, COORD, newest, newest_versions
+from tessera.operators.cells import CELL_COLUMNS, COORD, newest, newest_versions, with_keys
 from tessera.operators.sizing import broadcast_if_small
 from tessera.functions.codecs import decode_long
+from tessera.sources.cell_store import KEY_FILTERS
+from tessera.sources.ranged_files import Entry, files_with, read_files, read_index, save_index, write_ranged
 from tessera.sources.tables import CELLS
 
 
@@ -151,8 +153,8 @@ def read_counters(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ change log
 
-# The state is a table of all cells (``base``) and what each later batch changed (``delta``).
-# After so many batches the deltas are merged into a new base.
+# The state is a table of all cells (``base``), in files of row-key ranges with an index, and what each later
+# batch changed (``delta``).  After so many batches the deltas are merged into the ranges they touch.
 MERGE_EVERY = 20
 
 # cells with a mark on those of columns that a change record has named or read
@@ -161,24 +163,40 @@ _BASE = T.StructType([*CELLS.fields, T.StructField("touched", T.BooleanType())])
 _DELTA = T.StructType([*CELLS.fields, T.StructField("gone", T.BooleanType())])
 
 
-def _state_after(spark: SparkSession, root: str, initial: str, last: int) -> DataFrame:
-    """All cells after batch ``last`` (-1: before the first), with the mark ``touched``."""
-    merged = max(last, 0) // MERGE_EVERY * MERGE_EVERY
-    if merged:
-        base = spark.read.schema(_BASE).parquet(f"{root}/base/before={merged}")
-    else:
-        base = spark.read.schema(CELLS).parquet(initial).withColumn("touched", F.lit(False))
-    if last < 0:
-        return base
+def _deltas(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+    """What the batches from ``first`` to ``last`` changed."""
+    parts = [spark.read.schema(_DELTA).parquet(f"{root}/delta/batch_id={n}").withColumn("batch", F.lit(n)) for n in range(first, last + 1)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _DELTA).withColumn("batch", F.lit(0))
+
+
+def _changed(base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``base`` with the ``deltas`` applied, the latest batch deciding about each version."""
     version = [*COORD, "ts"]
-    deltas = [spark.read.schema(_DELTA).parquet(f"{root}/delta/batch_id={n}").withColumn("batch", F.lit(n))
-              for n in range(merged, last + 1)]
-    latest = CH.stored_once(reduce(DataFrame.unionByName, deltas).groupBy(*version).agg(
-        F.max_by(F.struct("value", "gone"), "batch").alias("now")))
+    latest = CH.stored_once(deltas.groupBy(*version).agg(F.max_by(F.struct("value", "gone"), "batch").alias("now")))
     written = latest.where("NOT now.gone").select(*version, "now.value", F.lit(True).alias("touched"))
     return base.join(broadcast_if_small(latest.select(*version)), version, "left_anti").unionByName(written)
 
 
+def _ranges_before(spark: SparkSession, root: str, initial: str, batch_id: int) -> list[Entry]:
+    """Index of the table's files before batch ``batch_id``, at which a merge is due: made now unless it is there.
+
+    Only files that the deltas since the last merge reach into are written anew.  The first time, the whole
+    ``initial`` table is put in order.
+    """
+    index, out = f"{root}/index/before={batch_id}", f"{root}/base/before={batch_id}"
+    if _committed(spark, index):
+        return read_index(spark, index)
+    if batch_id == 0:
+        entries = write_ranged(spark.read.schema(CELLS).parquet(initial).withColumn("touched", F.lit(False)), out)
+    else:
+        before = read_index(spark, f"{root}/index/before={batch_id - MERGE_EVERY}")
+        deltas = _deltas(spark, root, batch_id - MERGE_EVERY, batch_id - 1)
+        old = files_with(before, deltas)
+        entries = [e for e in before if e not in old] + write_ranged(_changed(read_files(spark, old, _BASE), deltas), out)
+    save_index(spark, entries, index)
+    return entries
+
+
 def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, checkpoint: str) -> StreamingQuery:
     """Apply each micro-batch of the change log to the state the previous one left.
 
@@ -186,9 +204,9 @@ def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, ch
     the columns that records have touched: a later delete may bring back an older version, so
     surplus ones go only when the snapshot is read (:func:`read_latest_snapshot`).
 
-    A batch writes the versions of the columns it touched and those it removed, not the whole table; its
-    per-record results go beside them.  A batch whose changes committed is skipped on replay;
-    otherwise it recomputes from the same predecessor.
+    A batch reads only files whose key range holds one of its row keys.  It writes the versions of the columns it
+    touched and those it removed, not the whole table; its per-record results go beside them.  A batch whose
+    changes committed is skipped on replay; otherwise it recomputes from the same predecessor.
     """
     spark = changes.sparkSession
 
@@ -196,12 +214,11 @@ def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, ch
         done = f"{snapshot_root}/delta/batch_id={batch_id}"
         if _committed(spark, done):
             return
-        current = _state_after(spark, snapshot_root, initial, batch_id - 1)
-        if batch_id and batch_id % MERGE_EVERY == 0:
-            merged = f"{snapshot_root}/base/before={batch_id}"
-            if not _committed(spark, merged):
-                current.write.mode("overwrite").parquet(merged)
-            current = spark.read.schema(_BASE).parquet(merged)
+        merged = batch_id // MERGE_EVERY * MERGE_EVERY
+        ranges = _ranges_before(spark, snapshot_root, initial, merged)
+        batch = CH.stored_once(batch)
+        base = read_files(spark, files_with(ranges, batch), _BASE)
+        current = _changed(with_keys(base, batch), with_keys(_deltas(spark, snapshot_root, merged, batch_id - 1), batch))
         cells = current.select(*CELL_COLUMNS)
         results, touched, state, scope = CH.replay_log(cells, batch)
         touched = broadcast_if_small(touched)
@@ -212,7 +229,7 @@ def start_apply_changes(changes: DataFrame, snapshot_root: str, initial: str, ch
         results.write.mode("overwrite").parquet(f"{snapshot_root}/results/batch_id={batch_id}")
         (state.withColumn("gone", F.lit(False))
          .unionByName(gone.withColumn("value", F.lit(None).cast("binary")).withColumn("gone", F.lit(True)))
-         .write.mode("overwrite").parquet(done))
+         .write.options(**KEY_FILTERS).mode("overwrite").parquet(done))
 
     return (changes.dropDuplicates().writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -228,6 +245,8 @@ def read_latest_snapshot(spark: SparkSession, snapshot_root: str, initial: str,
     except AnalysisException:
         return spark.read.schema(CELLS).parquet(initial)
     last = max(int(re.search(r"batch_id=(\d+)", name)[1]) for name in written)
-    state = _state_after(spark, snapshot_root, initial, last)
+    merged = last // MERGE_EVERY * MERGE_EVERY
+    whole = read_files(spark, read_index(spark, f"{snapshot_root}/index/before={merged}"), _BASE)
+    state = _changed(whole, _deltas(spark, snapshot_root, merged, last))
     touched = newest_versions(state.where("touched").select(*CELL_COLUMNS), max_versions)
     return state.where("NOT touched").select(*CELL_COLUMNS).unionByName(touched)
