@@ -23,6 +23,7 @@ from tessera.functions.codecs import (decode_bool, decode_float, decode_int, dec
                                       encode_float, encode_int, encode_long, encode_text,
                                       lit_bytes, prefix_successor)
 from tessera.functions.text import lower_simple
+from tessera.operators.search import place_among
 from tessera.operators.sizing import broadcast_if_small
 from tessera.operators.windows import gathered, running_sum_mean
 
@@ -349,6 +350,14 @@ def cells_to_rows(cells_newest: DataFrame, mapping: dict[str, tuple[str, bytes,
     )
 
 
+def undecoded_values(cells_newest: DataFrame, mapping: dict[str, tuple[str, bytes, str]]) -> DataFrame:
+    """Row, family, qualifier and value of the mapped columns' cells whose value :func:`cells_to_rows` can't decode."""
+    broken = F.lit(False)
+    for family, qualifier, kind in mapping.values():
+        broken |= (F.col("family") == family) & (F.col("qualifier") == lit_bytes(qualifier)) & DECODERS[kind]("value").isNull()
+    return cells_newest.where(broken & F.col("value").isNotNull()).select(*COORD, "value")
+
+
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Coordinates whose newest value differs between two snapshots: ``kind`` (added, removed or changed)
     with the old and the new value.  Only the newest version of each side is compared."""
@@ -384,17 +393,8 @@ def key_ranges(cells: DataFrame, most: int = 16) -> list[tuple[int, bytes | None
 
 
 def range_of(key: Column, borders: Sequence[bytes]) -> Column:
-    """Number, from 1, of the key range that ``key`` lies in; each of the sorted ``borders`` begins a range.
-
-    A binary search as an expression: a key is compared with the middle border, then with that of the half it is in.
-    """
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low + 1)
-        middle = (low + high) // 2
-        return F.when(key < lit_bytes(borders[middle]), search(low, middle)).otherwise(search(middle + 1, high))
-
-    return search(0, len(borders))
+    """Number, from 1, of the key range that ``key`` lies in; each of the sorted ``borders`` begins a range."""
+    return place_among(key, [lit_bytes(b) for b in borders]) + 1
 
 
 def row_profile(cells: DataFrame) -> DataFrame:

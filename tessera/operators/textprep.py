@@ -37,6 +37,11 @@ def strip(col: str | Column) -> Column:
     return F.regexp_replace(_c(col), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}\\z", "")
 
 
+def tidy(col: str | Column) -> Column:
+    """No white space at the ends and one blank for each inner run."""
+    return F.trim(F.regexp_replace(_c(col), WHITESPACE_RUN, " "))
+
+
 def strip_to_null(col: str | Column) -> Column:
     return F.nullif(strip(col), F.lit(""))
 

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import Aggregate, aggregate_by
+
 # temperature that marks a missing reading
 MISSING_TEMPERATURE = 9999
 # quality codes accepted as valid readings
@@ -293,6 +295,40 @@ def valid_or_missing(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
+def network_differences(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per station, how far its yearly mean temperatures in ``second`` lie from those in ``first``, over the years of both."""
+    yearly = [r.groupBy("station", "year").agg(F.avg("temperature").alias(name)) for r, name in ((first, "a"), (second, "b"))]
+    apart = F.col("b") - F.col("a")
+    return yearly[0].join(yearly[1], ["station", "year"]).groupBy("station").agg(
+        F.count(F.lit(1)).alias("shared_years"), F.avg(apart).alias("mean_difference"), F.max(F.abs(apart)).alias("largest_difference"))
+
+
+def _longest_run(years: int) -> dict[str, int]:
+    """The longest run of set bits, the first of equally long ones."""
+    best = start = series = 0
+    first, year = None, 0
+    while years >> year:
+        if years >> year & 1:
+            if not year or not years >> (year - 1) & 1:
+                start, series = year, series + 1
+            if year - start + 1 > best:
+                first, best = start, year - start + 1
+        year += 1
+    return {"first_year": first, "last_year": None if first is None else first + best - 1, "years": best, "series": series}
+
+
+#: Longest series of consecutive years.  The state is a whole number with a bit for each year; null years don't count.
+LONGEST_SERIES = Aggregate(
+    start=int, update=lambda years, year: years if year is None else years | 1 << year, merge=int.__or__, finish=_longest_run,
+    returns="first_year int, last_year int, years int, series int")
+
+
+def longest_series(readings: DataFrame) -> DataFrame:
+    """Each station's longest series of years with a reading, and how many series it has."""
+    found = aggregate_by(readings.select("station", "year").distinct(), ["station"], "year", LONGEST_SERIES, "longest")
+    return found.select("station", "longest.*")
+
+
 def station_trend(readings: DataFrame) -> DataFrame:
     """Per station, the mean of its yearly mean temperatures and their trend: the slope of the
     least-squares line through them, null for a single year."""

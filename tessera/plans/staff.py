@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import initial_key
+from tessera.operators.layout import write_laid_out
 from tessera.operators.sizing import broadcast_if_small
 from tessera.operators.windows import running_sum_mean
-from tessera.session import ship_package
+from tessera.session import new_output_dir, ship_package
 from tessera.sources.tables import read_table
 
 EMP = ["name", "salary", "count", "category", "details"]
@@ -460,6 +461,14 @@ SELECT name, floor, second_desk, skills, remote,
 FROM d"""
 
 
+def lay_out_employees(spark: SparkSession, base: str, files: int = 5) -> DataFrame:
+    """Staff records written to ``files`` files of similar size, all records of a name in one unless they are too many."""
+    out = new_output_dir(spark, "lay_out_employees")
+    records = _emp(spark, base)
+    write_laid_out(records, out, "name", files)
+    return spark.read.schema(T.StructType(records.schema.fields + [T.StructField("file", T.IntegerType())])).parquet(out)
+
+
 def partition_spread(spark: SparkSession, base: str, partitions: int = 8, key: str = "category") -> DataFrame:
     """How hash partitioning on ``key`` spreads the staff records: per partition, its rows,
     distinct keys and share of all rows.  A partition far above ``1 / partitions`` shows a

@@ -9,6 +9,7 @@ from tessera.functions.text import chars, is_blank, lower_simple, upper_simple,
 from tessera.operators import keyed as K
 from tessera.operators import textprep as TP
 from tessera.operators.windows import gathered, global_row_number
+from tessera.session import new_output_dir
 from tessera.sources.tables import read_table
 
 
@@ -229,6 +230,24 @@ def validate_numbers(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def curate_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The clean text table: white space tidied, amounts as numbers, tag lists as lists.
+
+    Blank values and amounts that are no number are written whole, with the reason, to ``quarantine`` beside it.
+    """
+    out = new_output_dir(spark, "curate_texts")
+    t = _texts(spark, base).withColumn("text", TP.tidy("value"))
+    bad = F.when(F.coalesce(F.col("text"), F.lit("")) == "", "blank").when((F.col("source") == "amount") & ~TP.is_number("text"), "bad_amount")
+    checked = t.withColumn("reason", bad)
+    tags = F.filter(F.transform(F.split("text", ",", -1), TP.tidy), lambda tag: tag != "")
+    clean = checked.where("reason IS NULL").select(
+        "text_id", "source", "text", F.when(F.col("source") == "amount", F.col("text").try_cast("double")).alias("number"),
+        F.when(F.col("source") == "tag_list", tags).alias("tags"))
+    clean.write.parquet(f"{out}/clean")
+    checked.where("reason IS NOT NULL").drop("text").write.parquet(f"{out}/quarantine")
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean")
+
+
 # code alphabet of the synthetic tokens: capitals and digits without look-alikes
 TOKEN_ALPHABET = "ABCDEFGHJKLMNPQRSTUVWXYZ23456789"
 
@@ -401,3 +420,9 @@ SELECT text_id,
     CASE WHEN c = upper(c) AND c <> lower(c) THEN lower(c)
          WHEN c = lower(c) AND c <> upper(c) THEN upper(c) ELSE c END), '') END AS swapped
 FROM texts"""
+
+CURATE_TEXTS_SQL = f"""
+WITH t AS (SELECT text_id, source, trim(regexp_replace(value, '{_WS}+', ' ', 'g'), ' ') AS text FROM texts)
+SELECT text_id, source, text, CASE WHEN source = 'amount' THEN text::DOUBLE END AS number,
+  CASE WHEN source = 'tag_list' THEN list_filter(list_transform(string_split(text, ','), lambda x: trim(x, ' ')), lambda x: x <> '') END AS tags
+FROM t WHERE text <> '' AND (source <> 'amount' OR regexp_full_match(text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))"""

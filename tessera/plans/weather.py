@@ -162,13 +162,33 @@ def count_lines_to_cell(spark: SparkSession, base: str, ts: int = 1) -> DataFram
     return read_cells(spark, out)
 
 
-def station_temperature_trend(spark: SparkSession, base: str) -> DataFrame:
-    """Temperature trend of every station over both networks; a line delivered twice counts once."""
+def _network_readings(spark: SparkSession, base: str) -> list[DataFrame]:
+    """Counted readings with a station of both networks; a line delivered twice counts once."""
     networks = (("weather_lines", W.STANDARD), ("station_lines", W.STATION_FIRST))
-    parsed = [W.valid_readings(W.parse_lines(
+    return [W.valid_readings(W.parse_lines(
         read_table(spark, base, table).dropDuplicates(["source_file", "byte_offset", "line"]), layout))
         .where("station IS NOT NULL").select("station", "year", "temperature") for table, layout in networks]
-    return W.station_trend(parsed[0].unionByName(parsed[1]))
+
+
+def station_temperature_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Temperature trend of every station over both networks; a line delivered twice counts once."""
+    standard, station_first = _network_readings(spark, base)
+    return W.station_trend(standard.unionByName(station_first))
+
+
+def compare_weather_networks(spark: SparkSession, base: str) -> DataFrame:
+    """How far the two networks' yearly means differ at the stations that both measure, before their series are merged."""
+    return W.network_differences(*_network_readings(spark, base))
+
+
+def longest_station_series(spark: SparkSession, base: str) -> DataFrame:
+    """Each station's longest series of years without a gap, over both networks.
+
+    The aggregate can then also be called as ``longest_series(year)`` in SQL.
+    """
+    W.LONGEST_SERIES.register(spark, "longest_series")
+    standard, station_first = _network_readings(spark, base)
+    return W.longest_series(standard.unionByName(station_first))
 
 
 # ------------------------------------------------------------------ expected results in SQL
@@ -291,9 +311,25 @@ WHERE length(line) >= {least} AND regexp_full_match(substring(line, {station}, 6
   AND substring(line, {quality}, 2) IN ('00', '01', '04', '05', '09')"""
 
 
+_NETWORKS_SQL = (_counted_sql("weather_lines", 1, 5, 9, 11, 10), _counted_sql("station_lines", 7, 11, 15, 1, 16))
+
 STATION_TEMPERATURE_TREND_SQL = (
-    "WITH r AS (" + _counted_sql("weather_lines", 1, 5, 9, 11, 10) + "\nUNION ALL" + _counted_sql("station_lines", 7, 11, 15, 1, 16) + """),
+    "WITH r AS (" + "\nUNION ALL".join(_NETWORKS_SQL) + """),
 y AS (SELECT station, year, avg(temperature) AS m, count(*) AS n FROM r GROUP BY ALL)
 SELECT station, sum(n)::BIGINT AS readings, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
   avg(m) AS mean_temperature, CASE WHEN count(*) > 1 THEN regr_slope(m, year) END AS trend
 FROM y GROUP BY station""")
+
+COMPARE_WEATHER_NETWORKS_SQL = f"""
+WITH a AS (SELECT station, year, avg(temperature) AS m FROM ({_NETWORKS_SQL[0]}) GROUP BY ALL),
+b AS (SELECT station, year, avg(temperature) AS m FROM ({_NETWORKS_SQL[1]}) GROUP BY ALL)
+SELECT station, count(*) AS shared_years, avg(b.m - a.m) AS mean_difference, max(abs(b.m - a.m)) AS largest_difference
+FROM a JOIN b USING (station, year) GROUP BY station"""
+
+LONGEST_STATION_SERIES_SQL = (
+    "WITH r AS (" + "\nUNION ALL".join(_NETWORKS_SQL) + """),
+y AS (SELECT DISTINCT station, year FROM r),
+s AS (SELECT station, min(year) AS first_year, max(year) AS last_year, count(*)::INTEGER AS years
+      FROM (SELECT *, year - row_number() OVER (PARTITION BY station ORDER BY year) AS run FROM y) GROUP BY station, run)
+SELECT station, first_year, last_year, years, count(*) OVER (PARTITION BY station)::INTEGER AS series
+FROM s QUALIFY row_number() OVER (PARTITION BY station ORDER BY years DESC, first_year) = 1""")
