@@ -38,14 +38,19 @@ def range_chunks(df: DataFrame, order: Sequence[Column | str], chunks: int | Non
 
 def running_sum_mean(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
                      value: str, sum_name: str = "running_sum", mean_name: str = "running_avg",
-                     chunks: int | None = None) -> DataFrame:
+                     chunks: int | None = None, ties_apart: bool = False) -> DataFrame:
     """Add the running sum and mean of ``value`` per group, rows up to and including the
     current one in ``order`` (ascending, nulls first).  Nulls are skipped; the sum is null
     until the first non-null value.
 
-    ``order`` must make tied rows interchangeable (equal in every column that matters).
+    ``order`` must make tied rows interchangeable (equal in every column that matters).  With ``ties_apart``
+    a great number of tied rows is split over several chunks, too, by each row's place in its partition; ``df`` must then be
+    a table or checkpointed, whose rows come in the same order when a lost task runs again.
     """
-    ranged = range_chunks(df, [*groups, *order], chunks)
+    if ties_apart:
+        ranged = range_chunks(df.withColumn("_tie", F.monotonically_increasing_id()), [*groups, *order, "_tie"], chunks)
+    else:
+        ranged = range_chunks(df, [*groups, *order], chunks)
 
     per_chunk = ranged.groupBy(*groups, "_chunk").agg(
         F.sum(value).alias("_cs"), F.count(value).alias("_cc"))

@@ -139,10 +139,10 @@ def salary_pivot_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 def running_count_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative sum and mean of ``count`` per category in (salary, name, count, details)
-    order, balanced even when one category holds most rows."""
+    order, balanced even when one category, or one repeated record, holds most rows."""
     e = _emp(spark, base)
     order = [F.col(c).asc_nulls_first() for c in ("salary", "name", "count", "details")]
-    return running_sum_mean(e, ["category"], order, "count")
+    return running_sum_mean(e, ["category"], order, "count", ties_apart=True)
 
 
 def remote_flag(details: str = "details"):

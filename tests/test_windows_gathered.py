@@ -1,10 +1,11 @@
-"""Gathering per key in two steps: order, sums and how a frequent key is spread."""
+"""Gathering per key and running sums: order, totals, and how frequent keys and equal rows are spread."""
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.windows import gathered, range_chunks
+from tessera.operators.windows import gathered, range_chunks, running_sum_mean
 
 
 def test_frequent_key_is_joined_in_chunks(spark):
@@ -17,3 +18,15 @@ def test_frequent_key_is_joined_in_chunks(spark):
         assert got[key].joined == ",".join(map(str, ids)) and got[key].n == len(ids)
     chunks = range_chunks(rows, ["key", "pos"], 6).where("key = 'hot'").select("_chunk").distinct().count()
     assert chunks >= 5
+
+
+def test_equal_rows_are_summed_by_several_tasks(spark):
+    """20,000 equal rows in the middle of a group, made up for the test."""
+    rows = [("a", 1, 5), ("a", 3, 7), ("b", 1, None), ("b", 2, 4)]
+    frame = spark.createDataFrame(rows, "g string, o long, v long").union(spark.range(20_000).selectExpr("'a'", "2", "3")).repartition(4).checkpoint()
+    got = running_sum_mean(frame, ["g"], ["o"], "v", chunks=6, ties_apart=True)
+    chunks = range_chunks(frame.withColumn("tie", F.monotonically_increasing_id()), ["g", "o", "tie"], 6)
+    assert chunks.groupBy("_chunk").count().agg(F.max("count")).first()[0] < 8000
+    upto = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = frame.withColumn("running_sum", F.sum("v").over(upto)).withColumn("running_avg", F.avg("v").over(upto))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
