@@ -54,10 +54,12 @@ def samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]
     than the dictionaries hold.
     """
     ship_package(docs.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order, part = [F.xxhash64("doc_id"), F.col("doc_id")], F.pmod(F.xxhash64("doc_id"), F.lit(16))
     chosen = (
         docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "doc_id").distinct()
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
+        # first in 16 parts of each language, so that a frequent one isn't sorted by one task
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("place") <= sample_docs)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= sample_docs)
         .select(F.col("lang").alias("of"), F.col("doc_id").alias("id"))
     )
     rows = (
