@@ -10,7 +10,7 @@ from tessera.operators import keyed as K
 from tessera.operators import textprep as TP
 from tessera.operators.windows import gathered, global_row_number
 from tessera.session import new_output_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 
 
 def _texts(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +48,8 @@ def approx_word_counts(spark: SparkSession, base: str, fraction: float = 0.1,
 
 def approx_text_row_count(spark: SparkSession, base: str, timeout_ms: int = 400,
                           confidence: float = 0.95) -> DataFrame:
-    est, low, high, complete = K.count_within(_texts(spark, base), timeout_ms, confidence)
+    """Row count of the text table within a time budget, with bounds that allow for files of uneven size."""
+    est, low, high, complete = K.count_files_within(spark, table_path(base, "texts"), timeout_ms, confidence)
     return spark.createDataFrame([(est, low, high, complete)],
                                  "estimate DOUBLE, low DOUBLE, high DOUBLE, complete BOOLEAN")
 
