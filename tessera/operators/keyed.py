@@ -16,6 +16,7 @@ from statistics import NormalDist, fmean, stdev
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.text import chars, initial_key, words
 
@@ -114,7 +115,7 @@ def count_files_within(spark: SparkSession, path: str, timeout_ms: int, confiden
                        seed: int | None = None) -> tuple[float, float, float, bool]:
     """Row count of the Parquet table at ``path`` as (estimate, low, high, complete), after ``timeout_ms``.
 
-    Files are counted in batches that double in size; what is finished by then gives the estimate
+    A table of up to ``FIRST_FILES`` files is counted in one job.  Else files are counted in batches that double in size; what is finished by then gives the estimate
     (see `rows_from_files`), and the rest is cancelled.  With no batch finished, the bounds
     are zero and infinity.  ``complete`` is true when every file was counted; all three numbers are the exact count then.
     """
@@ -124,6 +125,11 @@ def count_files_within(spark: SparkSession, path: str, timeout_ms: int, confiden
 
     def count_batches() -> bool:
         spark.sparkContext.addJobTag(tag)
+        reader = spark.read.schema(StructType())  # only rows count, no column is read
+        table = reader.parquet(path)
+        if len(table.inputFiles()) <= FIRST_FILES:
+            counted.append((table.count(), 1))
+            return True
         name = F.col("_metadata.file_path").alias("name")
         listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
         files = [f for f in listed.select("path", "length", name).collect() if f.length]  # names only, as Spark itself lists them
@@ -132,7 +138,7 @@ def count_files_within(spark: SparkSession, path: str, timeout_ms: int, confiden
         files.sort(key=lambda f: draw.expovariate(f.length))
         while len(counted) < len(files):
             batch = files[len(counted) : max(FIRST_FILES, 2 * len(counted))]
-            rows = dict(spark.read.parquet(*[f.path for f in batch]).groupBy(name).count().collect())
+            rows = dict(reader.parquet(*[f.path for f in batch]).groupBy(name).count().collect())
             counted.extend((rows.get(f.name, 0), f.length) for f in batch)
         return True
 

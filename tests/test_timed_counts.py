@@ -36,10 +36,11 @@ def test_few_files_give_no_upper_bound():
     assert rows_from_files([(10, 100)], 1000, 0.95) == (100, 10, float("inf"))
 
 
-def test_files_are_counted_within_the_budget(spark, tmp_path):
+@pytest.mark.parametrize("most_files", [6, 90])
+def test_files_are_counted_within_the_budget(spark, tmp_path, most_files):
     path = str(tmp_path / "some rows")
-    for n in (0, 1, 10, 5000):
-        spark.range(n).repartition(6).write.mode("append").parquet(path)
+    for n, files in ((0, 1), (1, 1), (10, 5), (5000, most_files)):
+        spark.range(n).repartition(files).write.mode("append").parquet(path)
     assert count_files_within(spark, path, 60_000, 0.95) == (5011, 5011, 5011, True)
     began = time.monotonic()
     estimate, low, high, complete = count_files_within(spark, path, 1, 0.95)
