@@ -264,14 +264,15 @@ def score(docs: DataFrame, training: DataFrame, tokenizer_file: str) -> DataFram
 
     kind = "n_tokens long, n_known long, base double, score double, rare array<long>"
     rows = stored(docs.select("doc_id", F.arrow_udf(scored, kind)("text").alias("s")).select("doc_id", F.monotonically_increasing_id().alias("row"), "s.*"), "scored-texts")
-    # words that weren't sent: their counts are joined in, and the end's with them
-    rare = rows.select("row", F.explode(F.concat("rare", F.array(F.lit(END).cast("long")))).alias("key"))
-    rest = words.where((F.floor(8 * F.log2("n")) < F.lit(least)) | (F.col("key") == END)).select("key", "n")
+    # words that weren't sent: their counts are joined in
+    rare = rows.select("row", F.explode("rare").alias("key"))
+    rest = words.where((F.floor(8 * F.log2("n")) < F.lit(least)) & (F.col("key") != END)).select("key", "n")
     joined = rare.join(rest, "key").groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("add"))
     size = float(np.log10(n + distinct + 1))
+    ends = words.where(F.col("key") == END).agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0]  # every text has one end
     return rows.join(joined, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(int(n)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("add", F.lit(0.0)) - F.col("n_tokens") * size).alias("base_score"), "score")
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(int(n)).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("add", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * size).alias("base_score"), "score")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
