@@ -116,16 +116,17 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 10, vec_id: str = "
     start = _open(*[first[0][c] for c in ("ids", "vectors", "width")]) if first else _open(b"", b"", 0)
 
     def with_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Query blocks with the score that each query's k best reach in the longest bucket."""
+        """Query blocks with the score that each query's k best reach in the longest bucket, and the length any better vector has."""
         for batch in batches:
             for row in batch.to_pylist():
-                least = []
-                for i, q in zip(*_open(row["ids"], row["vectors"], row["width"])[:2], strict=True):
+                least, needed = [], []
+                for i, q, own in zip(*_open(row["ids"], row["vectors"], row["width"]), strict=True):
                     _, scores = best(i, q, start, k, -np.inf)
                     least.append(float(scores[-1]) if len(scores) == k else -np.inf)
-                yield pa.RecordBatch.from_pylist([{"q_ids": row["ids"], "q_vectors": row["vectors"], "q_width": row["width"], "least": np.array(least).tobytes()}])
+                    needed.append(least[-1] / own * (1 - 1e-9) if own and least[-1] > 0 else 0.0)
+                yield pa.RecordBatch.from_pylist([{"q_ids": row["ids"], "q_vectors": row["vectors"], "q_width": row["width"], "least": np.array(least).tobytes(), "needed": min(needed)}])
 
-    queries = whole.where(is_query).mapInArrow(_blocks(QUERY_ROWS), _BLOCK).mapInArrow(with_least, "q_ids binary, q_vectors binary, q_width long, least binary")
+    queries = whole.where(is_query).mapInArrow(_blocks(QUERY_ROWS), _BLOCK).mapInArrow(with_least, "q_ids binary, q_vectors binary, q_width long, least binary, needed double")
     queries = stored(queries, "query-blocks")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +141,8 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 10, vec_id: str = "
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
 
-    # each block of queries is to meet each bucket: the queries are the stated set, the pairs are blocks
-    pairs = buckets.repartition("ids").crossJoin(queries)
+    # a block of queries meets the buckets whose longest vector is long enough for at least one of them
+    pairs = buckets.repartition("ids").join(queries, F.col("longest") >= F.col("needed"))
     found = pairs.select("ids", "vectors", "width", "q_ids", "q_vectors", "q_width", "least").mapInArrow(searched, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
