@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tessera.llm.common import free_name, read, stored
 from tessera.llm.graph import components
@@ -201,10 +200,10 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
                 use = first[of]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[use].view(np.int64)), pa.array(own[of[use]]), pa.array(schemes[use])], ["key", "set", "scheme"])
 
-    keys = docs.select("text").mapInArrow(keyed, "key long, set long, scheme long")
-    together = Window.partitionBy("key")
-    lists = keys.withColumn("least", F.min("set").over(together)).withColumn("most", F.max("set").over(together))
-    shared = stored(lists.where("least < most").select(F.col("least").alias("list"), "set", "scheme"), "shingle-keys")
+    keys = stored(docs.select("text").mapInArrow(keyed, "key long, set long, scheme long"), "shingle-keys")
+    ends = keys.groupBy(F.col("key").alias("of")).agg(F.min("set").alias("list"), F.max("set").alias("most")).where("list < most").select("of", "list")
+    shared = keys.join(broadcast_if_small(stored(ends, "shared-keys")), F.col("key") == F.col("of"))
+    shared = stored(shared.select("list", "set", "scheme"), "shingle-keys")
     # a passage that many texts hold makes them share a key or two; similar sets share many
     enough = shared.groupBy(F.col("set").alias("of"), F.col("scheme").alias("under")).count().where(F.col("count") >= F.col("under").bitwiseAND((1 << 32) - 1))
     lists = stored(shared.join(broadcast_if_small(enough), (F.col("set") == F.col("of")) & (F.col("scheme") == F.col("under")))
@@ -225,18 +224,20 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
     # every two blocks of a list meet once
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block))
     met = lists.withColumn("other", F.explode(others)).select(
-        "list", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "set", "id")
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(chosen.select("id").distinct()), F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "text")
-    texts = stored(texts, "shingle-texts")
+        "list", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "set")
+    # texts are told apart by their sets, as ids may repeat or be missing
+    ids = broadcast_if_small(chosen.select("id").distinct())
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    texts = stored(texts.select(set_columns(n)("text")["set"].alias("own"), "text"), "shingle-texts")
+    if not texts.groupBy("own").count().where("count > 1").isEmpty():
+        texts = stored(texts.dropDuplicates(["own"]), "shingle-texts")
 
     def linked(rows: pa.Table) -> pa.Table:
         known: dict[int, np.ndarray] = {}
-        wanted = rows["set"].combine_chunks().to_numpy()
         for part in slices(rows["text"]):
             found, bounds = sets(part, n)
             for k, own in enumerate(set_keys(found, bounds)):
-                if own == wanted[part.first + k]:  # else another document with the same id
-                    known[int(own)] = found[bounds[k] : bounds[k + 1]]
+                known[int(own)] = found[bounds[k] : bounds[k + 1]]
         names = sorted(known, key=lambda s: (len(known[s]), s))
         pairs = []
         if len(names) > 1:
@@ -245,7 +246,7 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
             pairs = _links(sizes, np.split(numbers, np.cumsum(sizes)[:-1]), percent)
         return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
 
-    rows = met.join(texts, F.col("id").eqNullSafe(F.col("doc_id"))).select("list", "one", "two", "set", "text")
+    rows = met.join(texts, F.col("set") == F.col("own")).select("list", "one", "two", "text")
     return rows.groupBy("list", "one", "two").applyInArrow(linked, "a long, b long")
 
 
