@@ -1,10 +1,9 @@
 """Packing documents into training sequences, neighbours in content side by side.
 
 Each document's words are hashed to a vector of a few dimensions.  A Hilbert curve through that space
-gives every document a place on a line where near places mean like words.  Documents are
-range-partitioned and sorted by that place; every partition then fills sequence after sequence with the
-tokens of its stretch of the curve, cutting documents where a sequence is full.  Only the last
-sequence of a partition can have room left.
+gives every document a place on a line where near places mean like words.  The curve is cut into stretches
+with about the same bytes of text.  One task sorts the documents of a stretch and fills sequence after sequence with
+their tokens, cutting documents where a sequence is full.  Only the last sequence of a stretch can have room left.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +22,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.common import read
+from tessera.llm.common import read, stored
 from tessera.llm.textbytes import slices, totals
+from tessera.operators.windows import running_sum_mean
 from tessera.session import ship_package
 
 DIMENSIONS, BITS = 4, 12
 #: The id that ends each document.
 END = 1
 
+#: There are as many stretches as the session has shuffle partitions, but fewer or more to stay within these bytes of text.
+LEAST_BYTES, MOST_BYTES = 1 << 20, 256 << 20
+#: Copies share a place: the hash of the text and the id spread a large group of them over stretches.
+ORDER = ["place", "spread", "doc_id"]
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -123,6 +129,26 @@ def fill(documents: Iterator[tuple[int | None, np.ndarray]], room: int) -> Itera
             start, used = start + len(piece), used + len(piece)
 
 
+def stretches(placed: DataFrame) -> list[tuple[int, int, int | None]]:
+    """Where on the curve each stretch but the first begins, as values of ``ORDER``.
+
+    ``placed`` has these columns and the size in bytes of every document.
+    """
+    total = placed.agg(F.sum("size")).first()[0] or 0
+    wanted = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(1, min(wanted, total // LEAST_BYTES), -(-total // MOST_BYTES))
+    if count == 1:
+        return []
+    share = -(-total // count)
+    ends = running_sum_mean(placed, [], ORDER, "size", "end", "mean")
+    starts = ends.groupBy(F.floor((F.col("end") - 1) / share).alias("stretch")).agg(F.min(F.struct(*ORDER)).alias("first"))
+    return [tuple(r["first"]) for r in starts.orderBy("stretch").collect()][1:]  # three numbers for each task
+
+
+def _comparable(place: int, spread: int, doc_id: int | None) -> tuple:
+    return place, spread, doc_id is not None, doc_id
+
+
 def pack(doc_id: Column, text: Column, docs: DataFrame, tokenizer_file: str, room: int = 2048) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``room`` tokens.
 
@@ -153,11 +179,17 @@ def pack(doc_id: Column, text: Column, docs: DataFrame, tokenizer_file: str, roo
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
 
-    placed = docs.select(doc_id.cast("long").alias("doc_id"), text.alias("text"), F.arrow_udf(curve_places, "long")(text).alias("place"))
-    # copies share a place: the hash and the id spread a large group of them over partitions
-    order = ["place", "spread", "doc_id"]
-    placed = placed.withColumn("spread", F.xxhash64("text"))
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(packed, PIECES)
+    placed = docs.select(doc_id.cast("long").alias("doc_id"), text.alias("text"), F.arrow_udf(curve_places, "long")(text).alias("place"),
+                         F.xxhash64(text).alias("spread"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    starts = stretches(stored(placed.select(*ORDER, size.alias("size")), "curve-places"))
+    borders = docs.sparkSession.sparkContext.broadcast([_comparable(*s) for s in starts])
+
+    def stretch(*keys: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(borders.value, _comparable(*k)) for k in zip(*(c.to_pylist() for c in keys))], pa.int32())
+
+    dealt = placed.withColumn("stretch", F.arrow_udf(lambda place, spread, doc_id: stretch(place, spread, doc_id), "int")(*ORDER))
+    return dealt.repartitionById(len(starts) + 1, "stretch").sortWithinPartitions(*ORDER).select("doc_id", "text").mapInArrow(packed, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
