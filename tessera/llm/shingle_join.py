@@ -6,7 +6,9 @@ shingles is a key under which they meet.  Unrelated documents hardly ever share
 passages in common.
 
 Verification.  Sets that meet form lists around the smallest of them, which are cut into blocks when
-they are long.  Within a block every shingle has an index list of the sets that hold it, in the order of
+they are long.  A few sets of a long list meet all of its blocks, and near copies are mostly linked through them.  Then only
+the sets that are still apart from the list's largest group meet the others, so a great group of near copies
+isn't compared pair by pair.  Within a block every shingle has an index list of the sets that hold it, in the order of
 their sizes, and a set reads only what lies behind its own position.  Its overlaps with all later sets are not
 counted anew where a very similar set's are known: only the lists of the shingles in which the two differ
 are read, to add or take away.  Sets that are already linked aren't compared again.
@@ -21,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import free_name, read, stored
@@ -32,6 +34,8 @@ from tessera.session import ship_package
 
 #: A block of a candidate list has at most about so many sets and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1_000_000
+#: About so many sets of a list meet all of its blocks.
+GUIDES = 10
 
 
 def sets(part: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +185,18 @@ def _links(sizes: np.ndarray, lists: list[np.ndarray], percent: int) -> list[tup
     return links
 
 
+def _blocked(members: DataFrame, name: str) -> DataFrame:
+    """``members`` (list, set, size) with the block that each is in, and how many blocks and members its list has."""
+    totals = members.groupBy(F.col("list").alias("of")).agg(F.count(F.lit(1)).alias("members"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    joined = members.join(broadcast_if_small(totals), F.col("list") == F.col("of")).drop("of")
+    return stored(joined.withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")), name)
+
+
+def _up_to(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
 def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
     """Links a, b between sets of at least ``percent`` similarity, enough to connect all that are.
 
@@ -216,15 +232,7 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
     # texts of the sets in lists; one document stands for each set
     chosen = described.join(broadcast_if_small(lists.select(F.col("set").alias("listed")).distinct()), F.col("set") == F.col("listed"))
     chosen = stored(chosen.groupBy("set").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")), "shingle-sets")
-    lists = lists.join(broadcast_if_small(chosen), "set")
-    totals = lists.groupBy(F.col("list").alias("of")).agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    lists = lists.join(broadcast_if_small(totals), F.col("list") == F.col("of"))
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    # every two blocks of a list meet once
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block))
-    met = lists.withColumn("other", F.explode(others)).select(
-        "list", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "set")
+    lists = _blocked(lists.join(broadcast_if_small(chosen), "set").select("list", "set", "size"), "shingle-blocks")
     # texts are told apart by their sets, as ids may repeat or be missing
     ids = broadcast_if_small(chosen.select("id").distinct())
     texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
@@ -246,8 +254,41 @@ def links(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFr
             pairs = _links(sizes, np.split(numbers, np.cumsum(sizes)[:-1]), percent)
         return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
 
-    rows = met.join(texts, F.col("set") == F.col("own")).select("list", "one", "two", "text")
-    return rows.groupBy("list", "one", "two").applyInArrow(linked, "a long, b long")
+    def compared(met: DataFrame) -> DataFrame:
+        """Links between sets with the same list, one and two."""
+        rows = met.join(texts, F.col("set") == F.col("own")).select("list", "one", "two", "text")
+        return rows.groupBy("list", "one", "two").applyInArrow(linked, "a long, b long")
+
+    guide = F.pmod(F.xxhash64("set", F.lit(1)), F.ceil(F.col("members") / GUIDES)) == 0
+    at = F.when(guide, _up_to("blocks")).otherwise(F.array("block"))
+    near = stored(compared(lists.select("list", F.explode(at).alias("one"), F.lit(0).alias("two"), "set")), "shingle-links")
+    long = lists.where("blocks > 1")
+    if long.isEmpty():
+        return near
+    known = components(near)
+    return known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(compared(_apart(long, known)))
+
+
+def _apart(long: DataFrame, known: DataFrame) -> DataFrame:
+    """Which sets of lists with several blocks still have to meet: list, one, two and set.
+
+    ``known`` has the group (root) of each linked set (node).  Members of a list's largest group don't meet again.  All
+    others meet each other, in blocks of their own, and every block of that group.
+    """
+    root = F.coalesce("root", "set").alias("root")
+    rooted = stored(long.join(broadcast_if_small(known), F.col("set") == F.col("node"), "left").select("list", "set", "size", "block", "blocks", root), "shingle-rooted")
+    largest = rooted.groupBy("list", "root").count().groupBy(F.col("list").alias("of")).agg(F.max(F.struct("count", "root"))["root"].alias("most"))
+    rooted = rooted.join(broadcast_if_small(largest), F.col("list") == F.col("of"))
+    rest = rooted.where("root != most").select("list", "set", "size", F.col("blocks").alias("others"))
+    rest = _blocked(rest, "shingle-rest")
+    # every two blocks of the rest meet once; blocks of the largest group are numbered from -1 down
+    partner = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(_up_to("blocks"), lambda k: k != F.col("block")))
+    among = rest.withColumn("other", F.explode(partner)).select("list", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "set")
+    across = rest.select("list", F.col("block").alias("one"), F.explode(F.transform(_up_to("others"), lambda k: -1 - k)).alias("two"), "set")
+    counts = rest.groupBy(F.col("list").alias("in_list")).agg(F.first("blocks").alias("rest_blocks"))
+    group = rooted.where("root = most").join(broadcast_if_small(counts), F.col("list") == F.col("in_list"))
+    group = group.select("list", F.explode(_up_to("rest_blocks")).alias("one"), (-1 - F.col("block")).alias("two"), "set")
+    return among.unionByName(across).unionByName(group)
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

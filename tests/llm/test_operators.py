@@ -152,6 +152,20 @@ def test_pieces_rebuild_every_document(docs, rows, nothing):
     assert packing.pack(nothing["doc_id"], nothing["text"], nothing, BPE).count() == 0
 
 
+def test_stretches_hold_even_shares_of_the_bytes(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LEAST_BYTES", 1000)
+    rows = [(k // 9, k % 5, None if k % 50 == 0 else k, 900 if k < 100 else 10) for k in range(3000)]
+    placed = spark.createDataFrame(rows, "place long, spread long, doc_id long, size long")
+    starts = packing.stretches(placed)
+    assert starts == packing.stretches(placed.repartition(7))
+    held = collections.Counter()
+    for *key, size in rows:
+        held[sum(packing._comparable(*s) <= packing._comparable(*key) for s in starts)] += size
+    even = sum(r[3] for r in rows) / (len(starts) + 1)
+    assert len(held) > 1 and max(held.values()) <= even + 1000
+    assert packing.stretches(placed.limit(0)) == []
+
+
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (2, 50)])
 def test_near_duplicates_match_all_pairs(docs, rows, n, percent):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -171,6 +185,34 @@ def test_near_duplicates_match_all_pairs(docs, rows, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(own[d]), root[d]) for d in own}
 
 
+def test_long_lists_keep_every_link(spark, monkeypatch):
+    """Candidate lists of many blocks: a great group, chains whose ends are unlike, and sets that only look alike."""
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for k in range(60):  # made-up edits, light ones and heavy ones
+        words = list(base)
+        for at in rng.sample(range(200), rng.choice([0, 1, 3, 6, 9])):
+            words[at] = f"edit{k}"
+        rows.append((k, " ".join(words)))
+    rows += [(100 + k, " ".join(f"c{j}" for j in range(k * 8, k * 8 + 200))) for k in range(40)]
+    own = {d: {tuple(t.split()[k : k + 3]) for k in range(198)} for d, t in rows}
+    root = {d: d for d in own}
+    for _ in range(len(own)):
+        before = dict(root)
+        for a in own:
+            for b in own:
+                if 100 * len(own[a] & own[b]) >= 80 * len(own[a] | own[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 6)
+    for guides in (1, 3):
+        monkeypatch.setattr(shingle_join, "GUIDES", guides)
+        got = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+        assert {r.doc_id: r.component_id for r in got} == root
+
+
 def test_one_of_each_group_stays(docs, nothing):
     kept = [r.doc_id for r in shingle_join.drop_near_duplicates(docs.unionByName(docs.where("doc_id = 3"))).collect()]
     assert sorted(k for k in kept if k is not None and k < 400) == list(range(120))
