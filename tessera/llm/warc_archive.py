@@ -72,16 +72,16 @@ def record(kind: str, date: str, fields: dict[str, str], block: bytes) -> bytes:
 class Roller:
     """Writes records to one file after the other, each up to a limit of compressed bytes."""
 
-    def __init__(self, folder: str, shard: int, limit: int, date: str):
+    def __init__(self, folder: str, temporary: str, shard: int, limit: int, date: str):
         self.store, self.folder = folder_of(folder)
-        self.shard, self.limit, self.date = shard, limit, date
+        self.temporary, self.shard, self.limit, self.date = temporary, shard, limit, date
         self.attempt, self.files, self.out = uuid.uuid4().hex, [], None
 
     def write(self, data: bytes) -> None:
         if self.out is None:
             part = len(self.files)
             name = f"pages-{self.shard:06}-{part:04}.warc.gz"
-            self.files.append({"shard": self.shard, "part": part, "temporary": f"_temporary/{self.attempt}-{name}", "name": name, "bytes": 0, "records": 0})
+            self.files.append({"shard": self.shard, "part": part, "temporary": f"{self.temporary}/{self.attempt}-{name}", "name": name, "bytes": 0, "records": 0})
             self.out = self.store.open_output_stream(f"{self.folder}/{self.files[-1]['temporary']}", compression=None)
             info = {"WARC-Record-ID": record_id(name, "", ""), "WARC-Filename": name, "Content-Type": "application/warc-fields"}
             self._put(record("warcinfo", self.date, info, b"format: WARC File Format 1.1\r\n"))
@@ -149,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                     if out is not None:
                         out.close()
                         yield pa.RecordBatch.from_pylist(out.files, schema)
-                    out = Roller(folder, r["shard"], file_bytes, date)
+                    out = Roller(folder, temporary, r["shard"], file_bytes, date)
                 repeat = repeat + 1 if r["place"] == last else 0
                 last = r["place"]
                 out.write(_page(r, repeat, date))
@@ -159,9 +159,10 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     schema = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("temporary", pa.string()), ("name", pa.string()), ("bytes", pa.int64()), ("records", pa.int64())])
     store, path = folder_of(folder)
-    store.create_dir(f"{path}/_temporary")
+    temporary = f"_temporary-{uuid.uuid4().hex}"  # this run's own
+    store.create_dir(f"{path}/{temporary}")
     written = stored(ready.repartitionById(shards, "shard").sortWithinPartitions("shard", "place").mapInArrow(write, _MANIFEST), "warc-files")
-    return _commit(written, folder)
+    return _commit(written, folder, temporary)
 
 
 def _page(r: dict, repeat: int, date: str) -> bytes:
@@ -178,7 +179,7 @@ def _page(r: dict, repeat: int, date: str) -> bytes:
     return record("revisit", date, fields, head)
 
 
-def _commit(written: DataFrame, folder: str) -> DataFrame:
+def _commit(written: DataFrame, folder: str, temporary: str) -> DataFrame:
     """Give the listed files their final names, then write the manifest, without which the folder counts as unfinished.
 
     A move that was done before a task was lost isn't done again.
@@ -194,7 +195,7 @@ def _commit(written: DataFrame, folder: str) -> DataFrame:
 
     written.mapInArrow(move, _MANIFEST).drop("temporary").write.parquet(f"{folder}/_manifest")
     store, path = folder_of(folder)
-    store.delete_dir(f"{path}/_temporary")  # made by this run; holds only what lost tasks left
+    store.delete_dir(f"{path}/{temporary}")  # made by this run; holds only what lost tasks left
     return manifest(written.sparkSession, folder)
 
 
