@@ -60,6 +60,52 @@ def test_large_batches_give_the_same_answers(spark, monkeypatch):
         assert_same_rows(spark_rows(job(spark, base)), rows, job.__name__)
 
 
+REQUESTS = "request_id long, row_key binary, family string, qualifier binary, min_ts long, max_ts long, max_versions int"
+
+
+def most_rows(df, metric: str) -> int:
+    """The largest value that ``metric`` has in any step of a finished query."""
+    df.collect()
+    todo, most = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if "AdaptiveSparkPlan" in node.nodeName():
+            todo.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            todo.append(node.plan())
+        elif node.metrics().contains(metric):
+            most = max(most, node.metrics().apply(metric).value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+@pytest.fixture(scope="module")
+def wide_row(spark, tmp_path_factory):
+    """One row of 400 columns with 2 versions each, and 300 requests for the whole row or a range of its versions."""
+    path = str(tmp_path_factory.mktemp("wide") / "cells")
+    spark.range(800).selectExpr("cast('wide' as binary) row_key", "'stats' family", "cast(cast(id div 2 as string) as binary) qualifier",
+                                "id ts", "cast(cast(id as string) as binary) value").write.parquet(path)
+    requests = [(i, b"wide", None, None, *((i, i + 700) if i % 3 == 0 else (None, None)), 1 + i % 2) for i in range(300)]
+    return spark.read.parquet(path), spark.createDataFrame(requests, REQUESTS)
+
+
+def masked(cells, requests):
+    policy = [(b"other", "details", b"masked", b"")]
+    return C.masked_gets(cells, requests, cells.sparkSession.createDataFrame(
+        policy, "row_key binary, placeholder_family string, placeholder_qualifier binary, placeholder_value binary"))
+
+
+@pytest.mark.parametrize("few", [100_000, 5])
+@pytest.mark.parametrize("read", [masked])
+def test_answers_from_a_wide_row_are_never_shuffled(wide_row, monkeypatch, few, read):
+    monkeypatch.setattr(C, "BROADCAST_MAX_ROWS", few)
+    monkeypatch.setattr(C, "ROW_PART", 50)
+    cells, requests = wide_row
+    answers = read(cells, requests)
+    assert answers.count() > 100_000
+    assert most_rows(answers, "shuffleRecordsWritten") < 10_000
+
+
 @pytest.mark.parametrize("job", [plans.filter_single_column_value, plans.skip_rows_failing])
 def test_dropped_rows_never_reach_the_version_window(spark, job):
     lines = plan_of(job(spark, data_dir("sf0.01"))).splitlines()
