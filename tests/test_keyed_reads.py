@@ -60,6 +60,7 @@ def test_large_batches_give_the_same_answers(spark, monkeypatch):
         assert_same_rows(spark_rows(job(spark, base)), rows, job.__name__)
 
 
+GETS = (plans.multi_get_requests, plans.cell_exists_requests, plans.masked_gets)
 REQUESTS = "request_id long, row_key binary, family string, qualifier binary, min_ts long, max_ts long, max_versions int"
 
 
@@ -96,7 +97,7 @@ def masked(cells, requests):
 
 
 @pytest.mark.parametrize("few", [100_000, 5])
-@pytest.mark.parametrize("read", [masked])
+@pytest.mark.parametrize("read", [masked, C.multi_get])
 def test_answers_from_a_wide_row_are_never_shuffled(wide_row, monkeypatch, few, read):
     monkeypatch.setattr(C, "BROADCAST_MAX_ROWS", few)
     monkeypatch.setattr(C, "ROW_PART", 50)
@@ -106,6 +107,16 @@ def test_answers_from_a_wide_row_are_never_shuffled(wide_row, monkeypatch, few,
     assert most_rows(answers, "shuffleRecordsWritten") < 10_000
 
 
+def test_large_batches_of_gets_are_dealt_over_parts_of_wide_rows(spark, monkeypatch):
+    base = data_dir("odd")
+    small = [spark_rows(job(spark, base)) for job in GETS]
+    monkeypatch.setattr(C, "BROADCAST_MAX_ROWS", 5)
+    monkeypatch.setattr(C, "ROW_PART", 50)
+    monkeypatch.setattr(C, "NAMED_HASHES", 5)
+    for job, rows in zip(GETS, small, strict=True):
+        assert_same_rows(spark_rows(job(spark, base)), rows, job.__name__)
+
+
 @pytest.mark.parametrize("job", [plans.filter_single_column_value, plans.skip_rows_failing])
 def test_dropped_rows_never_reach_the_version_window(spark, job):
     lines = plan_of(job(spark, data_dir("sf0.01"))).splitlines()
