@@ -315,24 +315,10 @@ def multi_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return hits.unionByName(misses)
 
 
-def _request_match(c: DataFrame, r: DataFrame) -> Column:
-    return (
-        (c["row_key"] == r["row_key"])
-        & (r["family"].isNull() | (c["family"] == r["family"]))
-        & (r["qualifier"].isNull() | (c["qualifier"] == r["qualifier"]))
-        # the version range applies when both of its ends are given
-        & (r["min_ts"].isNull() | r["max_ts"].isNull()
-           | ((c["ts"] >= r["min_ts"]) & (c["ts"] < r["max_ts"])))
-    )
-
-
 def cell_exists(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, whether any cell matches its row, family, qualifier and version range."""
-    c = with_keys(cells, requests).alias("c")
-    r = broadcast_if_small(requests).alias("r")
-    found = (c.join(r, _request_match(c, r), "inner")
-             .select(F.col("r.request_id").alias("request_id")).distinct()
-             .withColumn("found", F.lit(True)))
+    asked = _asked(requests)
+    found = _requests_with_cells(_of_requested_rows(cells, asked), asked).withColumn("found", F.lit(True))
     return (requests.select("request_id").join(found, "request_id", "left")
             .select("request_id", F.coalesce("found", F.lit(False)).alias("found")))
 

@@ -117,6 +117,24 @@ def test_large_batches_of_gets_are_dealt_over_parts_of_wide_rows(spark, monkeypa
         assert_same_rows(spark_rows(job(spark, base)), rows, job.__name__)
 
 
+def test_existence_pairs_no_requests_with_cells(wide_row):
+    cells, requests = wide_row
+    found = C.cell_exists(cells, requests)
+    assert found.where("found").count() == 300
+    assert most_rows(found, "numOutputRows") < 10_000
+
+
+def test_existence_within_version_ranges(spark):
+    cells = spark.createDataFrame([(b"r", f, q, ts, b"") for f, q, ts in [("a", b"x", 5), ("a", b"x", 9), ("a", b"y", 7), ("b", b"x", 20)]],
+                                  "row_key binary, family string, qualifier binary, ts long, value binary")
+    scopes = [("a", b"x"), ("a", b"y"), ("a", None), ("b", None), (None, b"x"), (None, None)]
+    asked = [(b"r", f, q, lo, hi) for f, q in scopes for lo in (4, 5, 6, 9, 10, 20) for hi in (5, 7, 8, 9, 10, 20, 21)]
+    got = C.cell_exists(cells, spark.createDataFrame([(i, *a, None) for i, a in enumerate(asked)], REQUESTS)).collect()
+    stored = [(r.family, bytes(r.qualifier), r.ts) for r in cells.collect()]
+    assert {r.request_id: r.found for r in got} == {
+        i: any(f in (None, g) and q in (None, p) and lo <= ts < hi for g, p, ts in stored) for i, (_, f, q, lo, hi) in enumerate(asked)}
+
+
 @pytest.mark.parametrize("job", [plans.filter_single_column_value, plans.skip_rows_failing])
 def test_dropped_rows_never_reach_the_version_window(spark, job):
     lines = plan_of(job(spark, data_dir("sf0.01"))).splitlines()
