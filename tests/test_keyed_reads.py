@@ -107,6 +107,24 @@ def test_answers_from_a_wide_row_are_never_shuffled(wide_row, monkeypatch, few,
     assert most_rows(answers, "shuffleRecordsWritten") < 10_000
 
 
+def test_large_batches_shuffle_no_rows_that_nobody_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "PUSHED_KEYS", 3)
+    monkeypatch.setattr(C, "BROADCAST_MAX_ROWS", 5)
+    path = str(tmp_path / "cells")
+    spark.range(20_000).selectExpr("cast(cast(id as string) as binary) row_key", "'info' family", "cast('n' as binary) qualifier",
+                                   "1L ts", "cast('' as binary) value").write.parquet(path)
+    answers = C.multi_get(spark.read.parquet(path), spark.createDataFrame([(i, str(i).encode(), None, None, None, None, None) for i in range(50)], REQUESTS))
+    assert answers.where("value is not null").count() == 50
+    assert most_rows(answers, "shuffleRecordsWritten") < 1_000
+
+
+def test_a_request_gets_its_answers_from_a_wide_row_in_one_go(wide_row):
+    cells, requests = wide_row
+    ids = [r.request_id for r in C.multi_get(cells, requests.where("min_ts is not null")).select("request_id").collect()]
+    assert len(ids) > 30_000
+    assert sum(a != b for a, b in zip(ids, ids[1:])) < 100
+
+
 def test_large_batches_of_gets_are_dealt_over_parts_of_wide_rows(spark, monkeypatch):
     base = data_dir("odd")
     small = [spark_rows(job(spark, base)) for job in GETS]
