export_cells_to_text: only very wide rows are sorted across tasks

Symptom: Exporting a cell table moved several times its size between tasks.
Evidence: After the newest versions were found, every cell was sorted into key ranges and then moved twice more, although only a row too wide for one task needs that. On 0.03 GB of input, 99 MB were written to shuffles and 140 MB read.
Fix: A sketch over the row keys finds the rows with more than an even share of the cells. Those are still sorted and joined in chunks; all other rows are grouped by key directly, after one move.
Effect: at 1 GB of input CPU 385 -> 355 s, shuffle 1.00 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.55 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1166 -> 1017 s, shuffle 5.99 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 3.28 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 401 -> 368 s, shuffle 1.00 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.55 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -500,14 +500,27 @@ def sum_longs(cells_newest: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def join_values(cells_newest: DataFrame, sep: bytes = b"|") -> DataFrame:
+def wide_rows(cells: DataFrame) -> Column:
+    """A condition on ``row_key`` that holds for rows with more cells than an even share of a shuffle partition, and for null.
+
+    There are fewer such rows than partitions.  They are found with a sketch of fixed size for each task.
+    """
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tracked = min(16 * parts, 1_000_000)  # with so many, no key that has an even share is missed
+    top, count = cells.agg(F.expr(f"approx_top_k(hex(row_key), {min(parts, tracked)}, {tracked})"), F.count("row_key")).first()
+    wide = [lit_bytes(bytes.fromhex(r["item"])) for r in top if r["item"] is not None and r["count"] * parts > count]
+    return F.col("row_key").isNull() | F.col("row_key").isin(wide)
+
+
+def join_values(cells_newest: DataFrame, sep: bytes = b"|", wide: Column | None = None) -> DataFrame:
     """Per row key, its newest values in (family, qualifier) order joined by ``sep``, as bytes.
 
     Binary values are carried as raw UTF8String bytes (the cast does not validate), so
-    the join is byte-exact; the result is cast back to binary.  A very wide row is joined in pieces.
+    the join is byte-exact; the result is cast back to binary.  A very wide row is joined in pieces;
+    ``wide`` (:func:`wide_rows`) tells which rows are, so that the others need not be sorted.
     """
     def join(values: Column) -> Column:
         return F.when(F.exists(values, lambda v: v.isNotNull()), F.array_join(values, sep.decode("latin-1")))
 
-    wide = gathered(cells_newest, "row_key", ["family", "qualifier"], F.col("value").cast("string"), join)
-    return wide.select("row_key", F.coalesce("joined", F.lit("")).cast("binary").alias("joined"))
+    rows = gathered(cells_newest, "row_key", ["family", "qualifier"], F.col("value").cast("string"), join, frequent=wide)
+    return rows.select("row_key", F.coalesce("joined", F.lit("")).cast("binary").alias("joined"))

@@ -96,17 +96,28 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos",
 
 
 def gathered(df: DataFrame, key: str, order: Sequence[str], item: Column, join: Callable[[Column], Column],
-             sums: dict[str, Column] | None = None, chunks: int | None = None) -> DataFrame:
+             sums: dict[str, Column] | None = None, chunks: int | None = None, frequent: Column | None = None) -> DataFrame:
     """One row per ``key``: ``joined``, its items in ``order`` put together by ``join``, and the totals ``sums``.
 
     ``join`` turns an array of items into one item.  It is applied within each chunk of the sorted rows and then to
     the chunks' results, so the rows of a very frequent key are sorted and joined by many tasks.
+
+    ``frequent``, a condition on the key, tells which keys need that.  The rows of all other keys are then grouped
+    directly, which moves them once instead of three times.
     """
     sums = sums or {}
-    rows = df.select(key, *order, item.alias("_item"), *[v.alias(k) for k, v in sums.items()])
     totals = [F.sum(k).alias(k) for k in sums]
     items = F.array_sort(F.collect_list(F.struct(*order, "_item")))
-    pieces = range_chunks(rows, [key, *order], chunks).groupBy(key, "_chunk").agg(
-        join(F.transform(items, lambda s: s["_item"])).alias("_item"), *totals)
+    joined = join(F.transform(items, lambda s: s["_item"]))
+
+    def rows(of: DataFrame) -> DataFrame:
+        return of.select(key, *order, item.alias("_item"), *[v.alias(k) for k, v in sums.items()])
+
+    spread = df if frequent is None else df.where(frequent)
+    pieces = range_chunks(rows(spread), [key, *order], chunks).groupBy(key, "_chunk").agg(joined.alias("_item"), *totals)
     in_order = F.array_sort(F.collect_list(F.struct("_chunk", "_item")))
-    return pieces.groupBy(key).agg(join(F.transform(in_order, lambda s: s["_item"])).alias("joined"), *totals)
+    whole = pieces.groupBy(key).agg(join(F.transform(in_order, lambda s: s["_item"])).alias("joined"), *totals)
+    if frequent is None:
+        return whole
+    others = rows(df.where(~F.coalesce(frequent, F.lit(False))))
+    return whole.unionByName(others.repartition(key).groupBy(key).agg(joined.alias("joined"), *totals))

@@ -177,7 +177,7 @@ def export_cells(cells: DataFrame, out: str) -> DataFrame:
     The joined rows are materialised once in the shared checkpoint folder, so the text
     file and the returned table come from the same computation.
     """
-    joined = C.join_values(C.newest(cells)).checkpoint(eager=True)
+    joined = C.join_values(C.newest(cells), wide=C.wide_rows(cells)).checkpoint(eager=True)
     write_tab_text(joined, out, F.col("row_key").cast("string"), F.col("joined").cast("string"))
     return joined
 

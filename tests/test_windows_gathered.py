@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import cells as C
+from tessera.operators import windows
 from tessera.operators.windows import gathered, range_chunks, running_sum_mean
+from tessera.sources.tables import CELLS
 
 
 def test_frequent_key_is_joined_in_chunks(spark):
@@ -30,3 +33,27 @@ def test_equal_rows_are_summed_by_several_tasks(spark):
     upto = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = frame.withColumn("running_sum", F.sum("v").over(upto)).withColumn("running_avg", F.avg("v").over(upto))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_only_wide_rows_are_sorted_in_chunks(spark, monkeypatch):
+    """Row keys and values that are no text, a row without a key and repeated cells, made up for the test."""
+    wide = [(b"\xff\xfe", "f", b"%05d" % i, 1, b"\xc3%d" % i) for i in range(3000)]
+    small = [(b"\xff%d" % (i % 500), "f", b"q%d" % i, 1, b"v%d" % i) for i in range(2000)]
+    odd = [(None, "f", b"q", 1, b"no key"), (None, "f", b"r", 1, b""), (b"empty", "f", b"q", 1, None), (b"twice", "f", b"q", 1, b"a"), (b"twice", "f", b"q", 1, b"a"),
+           (b"gaps", None, b"q", 1, b"x"), (b"gaps", "f", None, 1, b"y"), (b"gaps", "f", b"q", 1, None), (b"gaps", "f", b"r", 1, b"")]
+    cells = spark.createDataFrame(wide + small + odd, CELLS)
+    chunked = []
+    monkeypatch.setattr(windows, "range_chunks", lambda df, *a: chunked.append(df) or range_chunks(df, *a))
+
+    got = C.join_values(cells, wide=C.wide_rows(cells)).collect()
+    assert {r.row_key and bytes(r.row_key) for r in chunked[0].select("row_key").distinct().collect()} == {b"\xff\xfe", None}
+    joined = {r.row_key and bytes(r.row_key): bytes(r.joined) for r in got}
+    assert len(got) == len(joined) == 505
+    assert joined[b"\xff\xfe"] == b"|".join(r[4] for r in wide)
+    assert joined[None] == b"no key|" and joined[b"empty"] == b"" and joined[b"twice"] == b"a|a" and joined[b"gaps"] == b"x|y|"
+    assert set(map(repr, got)) == set(map(repr, C.join_values(cells).collect()))
+
+
+def test_rows_of_an_empty_table_are_joined(spark):
+    cells = spark.createDataFrame([], CELLS)
+    assert C.join_values(cells, wide=C.wide_rows(cells)).collect() == []
