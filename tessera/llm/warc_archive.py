@@ -33,6 +33,8 @@ from tessera.session import checkpoint_dir, ship_package
 LEAST_REVISIT = 1000
 SHARD_BYTES, FILE_BYTES = 1 << 30, 256 << 20
 _READ, _BATCH_BYTES = 1 << 20, 8 << 20
+#: Bytes unpacked at a time.  Those behind the end of a record are copied for the next record, so they should be few.
+_PIECE = 64 << 10
 
 _MANIFEST = "shard int, part int, temporary string, name string, bytes long, records long"
 _RECORD = "key string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
@@ -207,10 +209,10 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
 def records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record in an open file, one at a time."""
     packed = b""
-    while packed or (packed := stream.read(_READ)):
+    while packed or (packed := stream.read(_PIECE)):
         opener, parts = zlib.decompressobj(31), []
         while not opener.eof:
-            if not packed and not (packed := stream.read(_READ)):
+            if not packed and not (packed := stream.read(_PIECE)):
                 raise ValueError("an archive ends within a record")
             parts.append(opener.decompress(packed))
             packed = opener.unused_data
@@ -245,7 +247,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
         store, path = folder_of(folder)
         for name in (n for batch in batches for n in batch["name"].to_pylist()):
             rows, held = [], 0
-            with store.open_input_stream(f"{path}/{name}", compression=None) as stream:
+            with store.open_input_stream(f"{path}/{name}", compression=None, buffer_size=_READ) as stream:
                 for fields, block in records(stream):
                     if fields["WARC-Type"] in ("response", "revisit"):
                         rows.append(_parsed(fields, block, payloads))

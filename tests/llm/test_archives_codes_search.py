@@ -3,9 +3,12 @@
 import collections
 import gzip
 import hashlib
+import io
 import math
 import random
 import re
+import types
+import zlib
 
 import numpy as np
 import pytest
@@ -85,6 +88,30 @@ def test_damaged_archives_are_noticed(spark, tmp_path):
         warc_archive.read_archives(spark, str(tmp_path / "a")).collect()
 
 
+def test_small_records_are_unpacked_without_copying_the_archive(monkeypatch):
+    """Blocks of random text, one of them larger than what is unpacked at a time, made up for the test."""
+    draw = random.Random(5)
+    blocks = [draw.randbytes(n).hex().encode() for n in [500] * 2000 + [0, 200_000, 500]]
+    packed = b"".join(warc_archive.record("resource", "1970-01-01T00:00:00Z", {}, b) for b in blocks)
+    given = []
+
+    class Opener:
+        def __init__(self, bits):
+            self.own = zlib.decompressobj(bits)
+
+        def decompress(self, data):
+            given.append(len(data))
+            return self.own.decompress(data)
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+    monkeypatch.setattr(warc_archive, "zlib", types.SimpleNamespace(decompressobj=Opener))
+    assert [block for _, block in warc_archive.records(io.BytesIO(packed))] == blocks
+    assert sum(given) < 100 * len(packed)
+
+
+
 def expected_ranking(docs, items, k=10):
     counts = [(d, collections.Counter(TERM.findall((t or "").translate(LOWER)))) for d, t in docs]
     counts = [(d, c) for d, c in counts if c]
