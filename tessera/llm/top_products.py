op9: products of vectors are multiplied as floats, without copying each bucket

Symptom: The exact search for the largest products used more CPU than its multiplications need.
Evidence: For each query, the vectors of a bucket were copied and then multiplied as whole numbers, which numpy does without its fast routines. That was over 90 % of the time in a profile of the search.
Fix: Blocks of vectors shorter than 2^26 are kept as floats, which hold all their products exactly; longer ones are still multiplied as whole numbers. Leaving out vectors by length no longer copies the rest.
Effect: at 0.6 GB of input CPU 178 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1002 -> 518 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 159 -> 162 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -26,6 +26,8 @@ from tessera.session import ship_package
 BUCKET_ROWS, QUERY_ROWS = 4096, 512
 #: Least cosine from which on the main coordinate is looked at instead of the length.
 BY_COORDINATE = 0.6
+#: Floats hold every sum in the product of two vectors exactly, if both are shorter than this.
+EXACT_LENGTH = 2.0 ** 26
 
 _BLOCK = "ids binary, vectors binary, width long, longest double"
 
@@ -64,10 +66,15 @@ def _blocks(rows: int):
 
 
 def _open(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and lengths of a block."""
+    """Ids, vectors and lengths of a block.
+
+    The vectors are floats if their products are exact as such, since these are multiplied much faster than whole numbers.
+    """
     ids = np.frombuffer(ids, np.int64)
-    vectors = np.frombuffer(vectors, np.int64).reshape(len(ids), width)
-    return ids, vectors, np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+    whole = np.frombuffer(vectors, np.int64).reshape(len(ids), width)
+    floats = whole.astype(float)
+    lengths = np.sqrt((floats ** 2).sum(axis=1))
+    return ids, floats if lengths.max(initial=0) < EXACT_LENGTH else whole, lengths
 
 
 def best(query_id: int, query: np.ndarray, bucket: tuple[np.ndarray, np.ndarray, np.ndarray], k: int,
@@ -80,21 +87,24 @@ def best(query_id: int, query: np.ndarray, bucket: tuple[np.ndarray, np.ndarray,
     ids, vectors, lengths = bucket
     width = min(len(query), vectors.shape[1])
     query, own = query[:width], float(np.sqrt((query[:width].astype(float) ** 2).sum()))
-    at = np.arange(len(ids))
     if own and least > 0 and len(ids):
         cosine = least / (own * max(lengths[0], 1.0)) * (1 - 1e-9)
         if cosine > 1:
             return ids[:0], ids[:0]
-        at = at[: np.searchsorted(-lengths, -least / own * (1 - 1e-9), "right")]
+        reach = np.searchsorted(-lengths, -least / own * (1 - 1e-9), "right")
+        ids, vectors, lengths = ids[:reach], vectors[:reach], lengths[:reach]
         if cosine >= BY_COORDINATE:
             # the angles that query and vector have to the main axis can't differ by more than the angle between them
             main = int(np.abs(query).argmax())
             angle, apart = np.arccos(np.clip(query[main] / own, -1, 1)), np.arccos(cosine)
-            share = vectors[at, main] / np.maximum(lengths[at], 1.0)
-            at = at[(share >= np.cos(min(np.pi, angle + apart)) - 1e-9) & (share <= np.cos(max(0.0, angle - apart)) + 1e-9)]
-    scores, found = vectors[at, :width] @ query, ids[at]
-    keep = (found != query_id) & (scores >= least)
-    scores, found = scores[keep], found[keep]
+            share = vectors[:, main] / np.maximum(lengths, 1.0)
+            near = (share >= np.cos(min(np.pi, angle + apart)) - 1e-9) & (share <= np.cos(max(0.0, angle - apart)) + 1e-9)
+            ids, vectors = ids[near], vectors[near]
+    if vectors.dtype != query.dtype:  # one side is too long for floats
+        vectors, query = vectors.astype(np.int64), query.astype(np.int64)
+    scores = (vectors[:, :width] @ query).astype(np.int64)
+    keep = (ids != query_id) & (scores >= least)
+    scores, found = scores[keep], ids[keep]
     if len(scores) > k:
         keep = scores >= np.partition(scores, -k)[-k]
         scores, found = scores[keep], found[keep]

@@ -253,6 +253,25 @@ def test_token_counts_match_the_library(rows):
     assert counter.count(pa.array(texts)).to_pylist() == want
 
 
+@pytest.mark.parametrize("query_size, size", [(1000, 1000), (2**25 // 8, 2**25 // 8), (2**28, 1000), (1000, 2**40), (2**29, 2**29)])
+def test_products_are_exact_for_short_and_long_vectors(query_size, size):
+    draw = random.Random(3)
+    vectors = sorted(([draw.randint(-size, size) for _ in range(8)] for _ in range(300)), key=lambda v: -sum(x * x for x in v))
+    queries = [[draw.randint(-query_size, query_size) for _ in range(6)] for _ in range(20)]
+
+    def opened(rows, first):
+        return top_products._open(np.arange(first, first + len(rows)).tobytes(), np.array(rows, np.int64).tobytes(), len(rows[0]))
+
+    bucket, asked = opened(vectors, 0), opened(queries, 290)
+    assert (bucket[1].dtype == float) == (size < 2**26) and (asked[1].dtype == float) == (query_size < 2**26)
+    for i, (q, values) in enumerate(zip(asked[1], queries, strict=True), 290):
+        want = sorted((-sum(x * y for x, y in zip(v, values)), k) for k, v in enumerate(vectors) if k != i)[:7]
+        for least in (-np.inf, float(-want[-1][0])):
+            found, scores = top_products.best(i, q, bucket, 7, least)
+            assert [(-int(s), int(f)) for f, s in zip(found, scores, strict=True)] == want
+
+
+
 @pytest.mark.parametrize("spread", [0.0, 2.0])
 def test_largest_products_match_all_products(spark, spread):
     rng = np.random.default_rng(3)
